@@ -109,34 +109,34 @@ def block_sizes(feed: Feed) -> DataFrame:
     return per_block
 
 
-def _halve(pdf: pd.DataFrame, max_bytes: int) -> pd.DataFrame:
-    """Split one batch's ordered blocks into parts until each fits max_bytes or holds one block."""
-    pdf = pdf.sort_values("height")
-    heights = pdf["height"].tolist()
-    sizes = pdf["bytes"].tolist()
-    prefix = [0]
-    for b in sizes:
-        prefix.append(prefix[-1] + int(b))
-    out, stack = [], [(0, len(heights))]
-    while stack:
-        lo, hi = stack.pop()
-        total = prefix[hi] - prefix[lo]
-        if total > max_bytes and hi - lo > 1:
-            mid = lo + (hi - lo) // 2
-            stack.append((mid, hi))
-            stack.append((lo, mid))
-        else:
-            out.append((heights[lo], heights[hi - 1], hi - lo, total))
-    return pd.DataFrame(out, columns=["start_height", "end_height", "blocks", "bytes"])
-
-
 def split_parts(sized: DataFrame, max_bytes: int) -> DataFrame:
     """Parts of each batch: ``sized`` has height, bytes and a batch label ``batch_start``.
 
-    Each batch is at most ``batch_size`` block rows, so the grouped split holds a bounded group.
+    A part whose bytes exceed ``max_bytes`` and that holds more than one block is replaced by
+    its first (count div 2) blocks and the rest, repeatedly. Each batch is at most
+    ``batch_size`` small block rows, so the grouped split holds a bounded group.
     """
+
+    def halve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("height")
+        heights = pdf["height"].tolist()
+        prefix = [0]
+        for b in pdf["bytes"].tolist():
+            prefix.append(prefix[-1] + int(b))
+        out, stack = [], [(0, len(heights))]
+        while stack:
+            lo, hi = stack.pop()
+            total = prefix[hi] - prefix[lo]
+            if total > max_bytes and hi - lo > 1:
+                mid = lo + (hi - lo) // 2
+                stack.append((mid, hi))
+                stack.append((lo, mid))
+            else:
+                out.append((heights[lo], heights[hi - 1], hi - lo, total))
+        return pd.DataFrame(out, columns=["start_height", "end_height", "blocks", "bytes"])
+
     schema = "start_height bigint, end_height bigint, blocks bigint, bytes bigint"
-    return sized.groupBy("batch_start").applyInPandas(lambda pdf: _halve(pdf, max_bytes), schema)
+    return sized.groupBy("batch_start").applyInPandas(halve, schema)
 
 
 def split_batches_by_size(

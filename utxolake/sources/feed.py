@@ -192,3 +192,64 @@ class Feed:
         return self.blocks(["header"]).select(
             F.col("height").alias("block_height"), block_timestamp("header.time").alias("block_time")
         )
+
+
+def materialize(feed: Feed, tables: Iterable[str] = ("feed_blocks", "feed_transactions", "feed_statuses",
+                                                     "feed_receipts")) -> "MaterializedFeed":
+    """Read and deduplicate the given tables once, persist them, and serve every later job from
+    the persisted distinct rows (used when one pass feeds several outputs)."""
+    return MaterializedFeed(feed, tables)
+
+
+class MaterializedFeed(Feed):
+    """A feed whose distinct tables are computed once and persisted (memory, spilling to disk)."""
+
+    def __init__(self, feed: Feed, tables: Iterable[str]):
+        super().__init__(feed.spark, feed.root, feed._frames)
+        self._distinct: dict[str, DataFrame] = {}
+        accessors = {
+            "feed_blocks": lambda: Feed.blocks(feed),
+            "feed_transactions": lambda: Feed.transactions(feed),
+            "feed_statuses": lambda: Feed.statuses(feed),
+            "feed_receipts": lambda: Feed.receipts(feed),
+            "feed_events": lambda: Feed.events(feed),
+        }
+        for name in tables:
+            self._distinct[name] = accessors[name]().persist()
+        if "chain_config" in self._frames or self.root is not None:
+            self.__dict__["base_asset_id"] = feed.base_asset_id
+
+    def _cut(self, name: str, cols, keys) -> DataFrame:
+        df = self._distinct[name]
+        if cols is None:
+            return df
+        return df.select(*dict.fromkeys([*keys, *cols]))
+
+    def blocks(self, cols=None, with_source_file=False):
+        if "feed_blocks" not in self._distinct or with_source_file:
+            return super().blocks(cols, with_source_file)
+        return self._cut("feed_blocks", None if cols is None else [*cols, "received_at", "deliveries"], ["height"])
+
+    def transactions(self, cols=None):
+        if "feed_transactions" not in self._distinct:
+            return super().transactions(cols)
+        return self._cut("feed_transactions", cols, ["block_height", "tx_index"])
+
+    def statuses(self, cols=None):
+        if "feed_statuses" not in self._distinct:
+            return super().statuses(cols)
+        return self._cut("feed_statuses", cols, ["block_height", "status_index"])
+
+    def receipts(self, cols=None):
+        if "feed_receipts" not in self._distinct:
+            return super().receipts(cols)
+        return self._cut("feed_receipts", cols, ["block_height", "status_index", "receipt_index"])
+
+    def events(self, cols=None):
+        if "feed_events" not in self._distinct:
+            return super().events(cols)
+        return self._cut("feed_events", cols, ["block_height", "event_index"])
+
+    def release(self) -> None:
+        for df in self._distinct.values():
+            df.unpersist()
