@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from utxolake.functions import vocab
+from utxolake.functions.feed_sql import RECEIPT_TYPE_SQL, SCRIPT_RESULT_LABEL_SQL, day_sql, hex_sql, with_feed
 from utxolake.functions.exprs import block_timestamp, block_unix_time, hex_text, script_result_label, tx_type
 from utxolake.operators.lookups import check_range
 from utxolake.operators.normalize import receipt_type
@@ -203,3 +204,86 @@ def approx_receipt_amount_quantiles(feed: Feed, accuracy: int = 10000) -> DataFr
         F.percentile_approx("amount", 0.5, accuracy).cast("decimal(20,0)").alias("p50"),
         F.percentile_approx("amount", 0.99, accuracy).cast("decimal(20,0)").alias("p99"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Independent DuckDB statements of the reports above, over views named like the feed tables.
+# Range and key parameters are the ones the standard jobs derive from the tables.
+
+RECEIPT_KIND_SUMMARY_SQL = with_feed() + f"""
+SELECT {RECEIPT_TYPE_SQL} AS receipt_type, count(*) AS receipts, count(DISTINCT tx_id) AS transactions,
+       CAST(sum(CASE WHEN receipt_type IN ('Call', 'Transfer', 'TransferOut', 'MessageOut') THEN amount END)
+            AS DECIMAL(38,0)) AS amount
+FROM paired_recs
+WHERE block_height BETWEEN (SELECT min(height) FROM feed_blocks) AND (SELECT max(height) FROM feed_blocks)
+GROUP BY 1
+"""
+
+CONTRACT_CALL_ACTIVITY_SQL = with_feed() + f"""
+SELECT {hex_sql('"to"')} AS contract_id, count(*) AS calls, count(DISTINCT tx_id) AS transactions,
+       count(DISTINCT CASE WHEN lower(status) = 'failed' THEN tx_id END) AS failed_transactions,
+       CAST(sum(amount) AS DECIMAL(38,0)) AS amount, min(block_height) AS first_height,
+       max(block_height) AS last_height
+FROM paired_recs WHERE receipt_type = 'Call' GROUP BY "to"
+"""
+
+TOP_CONTRACTS_BY_CALLS_SQL = with_feed() + f"""
+SELECT CAST(row_number() OVER (ORDER BY calls DESC, contract_id ASC NULLS FIRST) AS INTEGER) AS rank,
+       contract_id, calls
+FROM (SELECT {hex_sql('"to"')} AS contract_id, count(*) AS calls FROM paired_recs
+      WHERE receipt_type = 'Call' GROUP BY 1)
+ORDER BY calls DESC, contract_id ASC NULLS FIRST LIMIT 10
+"""
+
+BRIDGE_MESSAGE_FLOW_DAILY_SQL = with_feed() + f"""
+SELECT {day_sql('b.t')} AS day, m.type, count(*) AS messages, CAST(sum(m.amount) AS DECIMAL(38,0)) AS amount,
+       count(DISTINCT m.recipient) AS recipients, count(DISTINCT m.sender) AS senders
+FROM msgs m JOIN blocks b ON b.height = m.block_height
+GROUP BY 1, 2
+"""
+
+PRODUCER_BLOCK_COUNTS_SQL = with_feed() + f"""
+SELECT {hex_sql('b.producer')} AS producer, {day_sql('b.t')} AS day, count(*) AS blocks,
+       CAST(sum(coalesce(p.n, 0)) AS BIGINT) AS transactions, min(b.height) AS first_height,
+       max(b.height) AS last_height
+FROM blocks b LEFT JOIN (SELECT block_height, count(*) AS n FROM paired GROUP BY 1) p ON p.block_height = b.height
+GROUP BY b.producer, 2
+"""
+
+GAS_USED_PER_BLOCK_SQL = with_feed() + """
+SELECT b.height, CAST(coalesce(p.n, 0) AS BIGINT) AS transactions,
+       CAST(coalesce(p.g, 0) AS DECIMAL(38,0)) AS total_gas, CAST(coalesce(p.f, 0) AS DECIMAL(38,0)) AS total_fee,
+       CAST(coalesce(r.u, 0) AS DECIMAL(38,0)) AS script_gas_used
+FROM blocks b
+LEFT JOIN (SELECT block_height, count(*) AS n, sum(total_gas) AS g, sum(total_fee) AS f FROM paired GROUP BY 1) p
+  ON p.block_height = b.height
+LEFT JOIN (SELECT block_height, sum(gas_used) AS u FROM paired_recs WHERE receipt_type = 'ScriptResult'
+           GROUP BY 1) r ON r.block_height = b.height
+"""
+
+ASSET_TRANSFER_VOLUME_DAILY_SQL = with_feed() + f"""
+SELECT {day_sql('b.t')} AS day, {hex_sql('r.asset_id')} AS asset_id, count(*) AS transfers,
+       count(*) FILTER (WHERE r.receipt_type = 'Transfer') AS to_contracts,
+       count(*) FILTER (WHERE r.receipt_type = 'TransferOut') AS to_addresses,
+       CAST(sum(r.amount) AS DECIMAL(38,0)) AS volume
+FROM paired_recs r JOIN blocks b ON b.height = r.block_height
+WHERE r.receipt_type IN ('Transfer', 'TransferOut') AND r.status = 'Success'
+GROUP BY 1, r.asset_id
+"""
+
+BLOCK_INTERVAL_STATS_SQL = with_feed() + f"""
+SELECT {day_sql('a.t')} AS day, count(*) AS intervals, avg(a.t - p.t) AS mean_secs,
+       min(a.t - p.t) AS min_secs, max(a.t - p.t) AS max_secs
+FROM blocks a JOIN blocks p ON p.height = a.height - 1
+GROUP BY 1
+"""
+
+FAILED_TRANSACTION_REASONS_SQL = with_feed(f"""
+outcomes AS (SELECT block_height, status_index, arg_min({SCRIPT_RESULT_LABEL_SQL}, receipt_index) AS outcome
+             FROM recs WHERE receipt_type = 'ScriptResult' GROUP BY 1, 2)
+""") + """
+SELECT p.reason, o.outcome, count(*) AS failed, CAST(sum(p.total_gas) AS DECIMAL(38,0)) AS gas
+FROM paired p LEFT JOIN outcomes o ON o.block_height = p.block_height AND o.status_index = p.tx_index
+WHERE p.status = 'Failed'
+GROUP BY 1, 2
+"""

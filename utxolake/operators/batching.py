@@ -195,3 +195,34 @@ def first_missing_height(heights: DataFrame, after_height: int) -> int:
         return int(row[0])
     top = heights.where(F.col("height") > after_height).agg(F.max("height")).first()[0]
     return (after_height + 1) if top is None else int(top) + 1
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the standard jobs (window of 40 heights, resume height -1).
+BATCH_MANIFEST_SQL = """
+SELECT batch, min(height) AS first_height, max(height) AS last_height, count(*) AS block_count,
+       count(*) = 40 AS "full",
+       'v1/mainnet/blocks/' || lpad(CAST(batch * 40 AS VARCHAR), 10, '0') || '-'
+         || lpad(CAST(batch * 40 + 39 AS VARCHAR), 10, '0') || '.avro' AS blocks_key
+FROM (SELECT DISTINCT height, CAST(floor(height / 40) AS BIGINT) AS batch FROM feed_blocks WHERE height > -1)
+GROUP BY batch
+"""
+
+ASSIGN_BALANCED_BATCHES_SQL = """
+WITH b AS (SELECT min(height) AS lo, max(height) AS hi FROM feed_blocks),
+n AS (SELECT lo, hi, (hi - lo + 1 + 39) // 40 AS k FROM b),
+w AS (SELECT lo, hi, (hi - lo + 1 + k - 1) // k AS width FROM n)
+SELECT DISTINCT h.height,
+       CAST(lo + ((h.height - lo) // width) * width AS BIGINT) AS batch_start,
+       CAST(least(lo + ((h.height - lo) // width) * width + width - 1, hi) AS BIGINT) AS batch_end
+FROM feed_blocks h, w WHERE h.height BETWEEN lo AND hi
+"""
+
+FIND_HEIGHT_GAPS_SQL = """
+WITH h AS (SELECT DISTINCT height FROM feed_blocks WHERE height > -1),
+p AS (SELECT height, coalesce(lag(height) OVER (ORDER BY height), -1) AS prev FROM h)
+SELECT 'gap' AS kind, prev + 1 AS first_height, height - 1 AS last_height, height - prev - 1 AS count
+FROM p WHERE height - prev > 1
+UNION ALL
+SELECT 'repeat', height, height, count(*) FROM feed_blocks WHERE height > -1 GROUP BY height HAVING count(*) > 1
+"""

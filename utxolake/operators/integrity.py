@@ -56,3 +56,35 @@ def check_integrity(feed: Feed) -> DataFrame:
     for part in (missing, orphan_status, orphan_receipt, duplicate, double):
         out = out.unionByName(part)
     return out
+
+
+# --------------------------------------------------------------------------- reference SQL
+CHECK_INTEGRITY_SQL = """
+WITH txs AS (SELECT DISTINCT ON (block_height, tx_index) block_height, tx_index, inputs FROM feed_transactions),
+sts AS (SELECT DISTINCT ON (block_height, status_index) block_height, status_index, tx_id FROM feed_statuses),
+recs AS (SELECT DISTINCT ON (block_height, status_index, receipt_index) block_height, status_index, tx_id
+         FROM feed_receipts),
+spends AS (
+  SELECT block_height, tx_index, i.kind AS kind,
+         '0x' || lower(hex(i.utxo_id.tx_id)) || lpad(lower(printf('%x', i.utxo_id.output_index)), 4, '0') AS utxo
+  FROM (SELECT block_height, tx_index, unnest(inputs) AS i FROM txs))
+SELECT 'orphan_transaction' AS "check", block_height, tx_index AS position, CAST(NULL AS VARCHAR) AS item
+FROM txs WHERE block_height NOT IN (SELECT height FROM feed_blocks)
+UNION ALL
+SELECT 'missing_status', t.block_height, t.tx_index, NULL FROM txs t
+WHERE NOT EXISTS (SELECT 1 FROM sts s WHERE s.block_height = t.block_height AND s.status_index = t.tx_index)
+UNION ALL
+SELECT 'orphan_status', s.block_height, s.status_index, '0x' || lower(hex(s.tx_id)) FROM sts s
+WHERE NOT EXISTS (SELECT 1 FROM txs t WHERE s.block_height = t.block_height AND s.status_index = t.tx_index)
+UNION ALL
+SELECT 'orphan_receipt', r.block_height, r.status_index, '0x' || lower(hex(r.tx_id)) FROM recs r
+WHERE NOT EXISTS (SELECT 1 FROM sts s WHERE s.block_height = r.block_height AND s.status_index = r.status_index)
+UNION ALL
+SELECT 'duplicate_tx_id', block_height, status_index, '0x' || lower(hex(tx_id)) FROM sts
+WHERE tx_id IN (SELECT tx_id FROM sts GROUP BY tx_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'double_spend', block_height, tx_index, utxo FROM spends
+WHERE kind IN ('Contract', 'CoinSigned', 'CoinPredicate')
+  AND utxo IN (SELECT utxo FROM spends WHERE kind IN ('Contract', 'CoinSigned', 'CoinPredicate')
+               GROUP BY utxo HAVING count(*) > 1)
+"""

@@ -17,6 +17,7 @@ from utxolake.functions.exprs import (
     parse_hex_param,
     tx_type,
 )
+from utxolake.functions.feed_sql import RECEIPT_TYPE_SQL, hex_sql, with_feed, wrap_sql
 from utxolake.operators.normalize import normalize_blocks, receipt_type
 from utxolake.sources.feed import Feed
 
@@ -224,3 +225,37 @@ def page_by_cursor(feed: Feed, after: str | None = None, before: str | None = No
         height_cursor("block_height", "tx_index", "receipt_index").alias("cursor"),
         "block_height", "tx_index", "receipt_index", "tx_id", receipt_type().alias("type"), rank.alias("rank"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+LAST_BLOCK_HEIGHT_SQL = """
+SELECT max(height) AS last_height, count(DISTINCT height) AS blocks FROM feed_blocks
+"""
+
+MESSAGES_FOR_RECIPIENT_SQL = with_feed() + f"""
+SELECT block_height, message_index, type, {hex_sql('sender')} AS sender, {hex_sql('nonce')} AS nonce,
+       {wrap_sql('amount')} AS amount
+FROM msgs
+WHERE recipient = (SELECT recipient FROM msgs WHERE recipient IS NOT NULL
+                   GROUP BY recipient ORDER BY count(*) DESC, hex(recipient) LIMIT 1)
+"""
+
+RECEIPTS_FOR_CONTRACT_SQL = with_feed(f"""
+target AS (SELECT "to" AS c FROM recs WHERE receipt_type = 'Call' AND "to" IS NOT NULL
+           GROUP BY "to" ORDER BY count(*) DESC, hex("to") LIMIT 1),
+rows AS (
+  SELECT r.*,
+         CASE WHEN receipt_type IN ('Call', 'Transfer') THEN id END AS from_c,
+         CASE WHEN receipt_type IN ('Call', 'Transfer') THEN "to" END AS to_c,
+         CASE WHEN receipt_type IN ('Return', 'ReturnData', 'Panic', 'Revert', 'Log', 'LogData', 'TransferOut')
+              THEN id WHEN receipt_type IN ('Mint', 'Burn') THEN contract_id END AS own_c
+  FROM paired_recs r)
+""") + f"""
+SELECT {hex_sql('tx_id')} AS tx_id, receipt_index, block_height, {RECEIPT_TYPE_SQL} AS type,
+       {hex_sql('from_c')} AS from_contract_id, {hex_sql('to_c')} AS to_contract_id,
+       {hex_sql('own_c')} AS contract_id,
+       CASE WHEN receipt_type IN ('Call', 'Transfer', 'TransferOut', 'MessageOut') THEN {wrap_sql('amount')} END
+         AS amount
+FROM rows, target
+WHERE from_c = target.c OR to_c = target.c OR own_c = target.c
+"""

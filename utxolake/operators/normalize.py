@@ -350,3 +350,38 @@ def extract_messages(feed: Feed) -> DataFrame:
         lookup("event_type", MESSAGE_EVENTS).alias("type"),
         "sender", "recipient", "nonce", "amount", "data", "da_height",
     )
+
+
+# --------------------------------------------------------------------------- block feed
+def block_feed_columns() -> list:
+    return [
+        "height", "block_id", "producer",
+        block_unix_time("header.time").alias("time"),
+        F.col("header.da_height").alias("da_height"),
+        F.col("header.transactions_count").alias("transactions_count"),
+        F.col("header.version").alias("version"),
+        F.col("consensus.type").alias("consensus_type"),
+        "received_at",
+    ]
+
+
+def read_block_feed(feed: Feed, after_height: int = -1) -> DataFrame:
+    """One typed row per distinct block above ``after_height`` (exclusive; the default reads the
+    genesis block at 0), with its earliest delivery time. Missing heights stay missing."""
+    raw = feed.raw("feed_blocks").where(F.col("height") > after_height)
+    blocks = feed.with_frames(feed_blocks=raw).blocks(["block_id", "producer", "header", "consensus"])
+    return blocks.select(*block_feed_columns())
+
+
+def read_block_feed_stream(spark, root: str, after_height: int = -1) -> DataFrame:
+    """The same rows as :func:`read_block_feed`, as a streaming aggregation over landed block
+    files: the height filter is applied at the source, and each height keeps its earliest
+    delivery. Run it in update or complete mode; the final result equals the batch read."""
+    from utxolake.sources.feed import read_stream
+
+    s = read_stream(spark, root, "feed_blocks").where(F.col("height") > after_height)
+    kept = s.groupBy("height").agg(
+        F.min("received_at").alias("received_at"),
+        F.min_by(F.struct("block_id", "producer", "header", "consensus"), "received_at").alias("_kept"),
+    )
+    return kept.select("height", "received_at", "_kept.*").select(*block_feed_columns())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from utxolake.functions import vocab
 from utxolake.functions.exprs import hex_text, lookup, parse_hex_param, utxo_key, utxo_struct_key, wrap_u64
+from utxolake.functions.feed_sql import UTXO_EVENTS_SQL, with_feed
 from utxolake.operators.normalize import exploded_inputs, exploded_outputs
 from utxolake.sources.feed import Feed
 
@@ -141,3 +142,24 @@ def utxo_balances_by_owner(feed: Feed) -> DataFrame:
         .groupBy(F.col("to_address").alias("owner"), "asset_id")
         .agg(F.count(F.lit(1)).alias("coins"), F.sum(F.col("amount").cast("decimal(38,0)")).alias("balance"))
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+UTXO_STATE_SQL = with_feed(UTXO_EVENTS_SQL) + """
+SELECT * FROM state
+"""
+
+UTXO_BALANCES_BY_OWNER_SQL = with_feed(UTXO_EVENTS_SQL) + """
+SELECT to_address AS owner, asset_id, count(*) AS coins, CAST(sum(amount) AS DECIMAL(38,0)) AS balance
+FROM state WHERE status = 'unspent' AND to_address IS NOT NULL
+GROUP BY 1, 2
+"""
+
+UTXOS_FOR_OWNER_SQL = with_feed(UTXO_EVENTS_SQL) + """
+SELECT utxo_id, asset_id, amount, type, created_tx_id, created_height
+FROM state
+WHERE status = 'unspent' AND to_address = (
+  SELECT '0x' || lower(hex(o."to")) FROM (SELECT unnest(outputs) AS o FROM paired)
+  WHERE o.kind IN ('Coin', 'Change', 'Variable') AND o."to" IS NOT NULL
+  GROUP BY o."to" ORDER BY count(*) DESC, hex(o."to") LIMIT 1)
+"""
