@@ -20,7 +20,9 @@ TWO_32 = 2**32
 MIN_UNIX_SECONDS = -62135596800
 MAX_UNIX_SECONDS = 253402300799
 
-EMPTY_BYTES = F.lit(bytearray())
+
+def empty_bytes() -> Column:
+    return F.lit(bytearray())
 
 
 def col(c: str | Column) -> Column:

@@ -49,21 +49,24 @@ blocks AS (
          arg_min(header.time, received_at) - {TAI64} AS t
   FROM feed_blocks GROUP BY height),
 txs AS (SELECT DISTINCT ON (block_height, tx_index) block_height, tx_index, kind, inputs, outputs
-        FROM feed_transactions),
+        FROM feed_transactions ORDER BY block_height, tx_index, received_at),
 sts AS (SELECT DISTINCT ON (block_height, status_index) block_height, status_index, tx_id, status,
-               reason, total_gas, total_fee FROM feed_statuses),
+               reason, total_gas, total_fee FROM feed_statuses ORDER BY block_height, status_index, received_at),
 paired AS (SELECT t.block_height, t.tx_index, t.kind, t.inputs, t.outputs, s.tx_id, s.status, s.reason,
                   s.total_gas, s.total_fee
            FROM txs t JOIN sts s ON t.block_height = s.block_height AND t.tx_index = s.status_index),
 recs AS (SELECT DISTINCT ON (block_height, status_index, receipt_index) block_height, status_index,
                 receipt_index, tx_id AS receipt_tx_id, receipt_type, id, "to", amount, asset_id, gas_used,
-                result, contract_id FROM feed_receipts),
+                result, contract_id FROM feed_receipts
+         ORDER BY block_height, status_index, receipt_index, received_at),
 paired_recs AS (SELECT r.*, p.tx_id, p.status, p.tx_index FROM recs r
                 JOIN paired p ON r.block_height = p.block_height AND r.status_index = p.tx_index),
-msgs AS (SELECT DISTINCT ON (block_height, event_index) block_height, event_index AS message_index,
+msgs AS (SELECT block_height, event_index AS message_index,
                 CASE event_type WHEN 'MessageImported' THEN 'imported' ELSE 'consumed' END AS type,
                 sender, recipient, nonce, amount
-         FROM feed_events WHERE event_type IN ('MessageImported', 'MessageConsumed'))
+         FROM (SELECT DISTINCT ON (block_height, event_index) * FROM feed_events
+               ORDER BY block_height, event_index, received_at)
+         WHERE event_type IN ('MessageImported', 'MessageConsumed'))
 """
 
 # UTXO events of paired transactions, with text ids and full amounts.

@@ -229,7 +229,7 @@ def decode_wire_records(records: DataFrame) -> DataFrame:
 
     def pick(arr: Column, name: str, field: str) -> Column:
         hit = F.filter(arr, lambda c: (c["field"] == name) & c["ok"] & c["present"])
-        return F.element_at(hit, 1)[field]
+        return F.try_element_at(hit, F.lit(1))[field]
 
     digest = F.sha2("payload", 256)
     base = records.select(

@@ -60,10 +60,12 @@ def check_integrity(feed: Feed) -> DataFrame:
 
 # --------------------------------------------------------------------------- reference SQL
 CHECK_INTEGRITY_SQL = """
-WITH txs AS (SELECT DISTINCT ON (block_height, tx_index) block_height, tx_index, inputs FROM feed_transactions),
-sts AS (SELECT DISTINCT ON (block_height, status_index) block_height, status_index, tx_id FROM feed_statuses),
+WITH txs AS (SELECT DISTINCT ON (block_height, tx_index) block_height, tx_index, inputs FROM feed_transactions
+             ORDER BY block_height, tx_index, received_at),
+sts AS (SELECT DISTINCT ON (block_height, status_index) block_height, status_index, tx_id FROM feed_statuses
+        ORDER BY block_height, status_index, received_at),
 recs AS (SELECT DISTINCT ON (block_height, status_index, receipt_index) block_height, status_index, tx_id
-         FROM feed_receipts),
+         FROM feed_receipts ORDER BY block_height, status_index, receipt_index, received_at),
 spends AS (
   SELECT block_height, tx_index, i.kind AS kind,
          '0x' || lower(hex(i.utxo_id.tx_id)) || lpad(lower(printf('%x', i.utxo_id.output_index)), 4, '0') AS utxo

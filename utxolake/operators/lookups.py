@@ -138,8 +138,8 @@ def blocks_with_transactions(feed: Feed, start: int, end: int) -> DataFrame:
 def transactions_of_blocks(feed: Feed, producer: bytes | str) -> DataFrame:
     """Paired transactions of the blocks made by ``producer`` (a semi-join on block height)."""
     p = parse_hex_param(producer)
-    heights = feed.raw("feed_blocks").where(F.col("producer") == F.lit(p)).select(
-        F.col("height").alias("block_height")).distinct()
+    heights = feed.blocks(["producer"]).where(F.col("producer") == F.lit(p)).select(
+        F.col("height").alias("block_height"))
     paired = feed.paired(["kind"])
     return paired.join(heights, "block_height", "left_semi").select(
         "block_height", "tx_index", "tx_id", tx_type("kind").alias("type"))
@@ -149,12 +149,7 @@ def transactions_in_recent_days(feed: Feed, days: int, now: datetime) -> DataFra
     """Paired transactions whose block time is at or after ``now - days``; later times pass."""
     if days < 0:
         raise ValueError("days must be non-negative")
-    from utxolake.functions.exprs import TAI64_UNIX_OFFSET
-
-    cutoff_unix = int(now.timestamp()) - days * 86400
-    raw = feed.raw("feed_blocks").where(F.col("header.time") >= F.lit(cutoff_unix - 1 + TAI64_UNIX_OFFSET))
-    f = feed.with_frames(feed_blocks=raw)
-    blocks = f.blocks(["header"]).select(
+    blocks = feed.blocks(["header"]).select(
         F.col("height").alias("block_height"), block_timestamp("header.time").alias("block_time"))
     cutoff = F.lit(now).cast("timestamp") - F.make_dt_interval(F.lit(days))
     blocks = blocks.where(F.col("block_time") >= cutoff)
@@ -171,9 +166,8 @@ def receipts_for_contract(feed: Feed, contract: str | bytes, from_height: int |
     c = parse_hex_param(contract)
     h = "0x" + c.hex()
     f = feed.height_range(from_height, None) if from_height is not None else feed
-    raw = f.raw("feed_receipts").where(
-        (F.col("id") == F.lit(c)) | (F.col("to") == F.lit(c)) | (F.col("contract_id") == F.lit(c)))
-    f = f.with_frames(feed_receipts=raw)
+    match = (F.col("id") == F.lit(c)) | (F.col("to") == F.lit(c)) | (F.col("contract_id") == F.lit(c))
+    f = f.keys_matching("feed_receipts", match, ["block_height", "status_index", "receipt_index"])
     rt = receipts_table(f, f.paired_receipts(RECEIPT_TABLE_FEED_COLUMNS))
     rt = rt.where((F.col("from_contract_id") == h) | (F.col("to_contract_id") == h) | (F.col("contract_id") == h))
     return rt.select("tx_id", "receipt_index", "block_height", "type", "from_contract_id", "to_contract_id",
@@ -184,9 +178,8 @@ def messages_for_recipient(feed: Feed, recipient: str | bytes, type_: str | None
     from utxolake.operators.relational import messages_table
 
     r = parse_hex_param(recipient)
-    events = feed.raw("feed_events").where(F.col("recipient") == F.lit(r))
-    f = feed.with_frames(feed_events=events)
-    m = messages_table(f)
+    f = feed.keys_matching("feed_events", F.col("recipient") == F.lit(r), ["block_height", "event_index"])
+    m = messages_table(f).where(F.col("recipient") == "0x" + r.hex())
     if type_ is not None:
         m = m.where(F.col("type") == type_.strip().lower())
     return m.select("block_height", "message_index", "type", "sender", "nonce", "amount")
@@ -211,10 +204,15 @@ def page_by_cursor(feed: Feed, after: str | None = None, before: str | None = No
     hi = _parse_cursor(before) if before else None
     f = feed.height_range(lo[0] if lo else None, hi[0] if hi else None)
     rec = f.paired_receipts(["receipt_type"])
+    def literal(cursor):
+        return F.struct(F.lit(cursor[0]).cast("bigint").alias("block_height"),
+                        F.lit(cursor[1]).cast("int").alias("tx_index"),
+                        F.lit(cursor[2]).cast("int").alias("receipt_index"))
+
     if lo:
-        rec = rec.where(key > F.struct(*[F.lit(v) for v in lo]))
+        rec = rec.where(key > literal(lo))
     if hi:
-        rec = rec.where(key < F.struct(*[F.lit(v) for v in hi]))
+        rec = rec.where(key < literal(hi))
     order = ["block_height", "tx_index", "receipt_index"]
     if hi and not lo:
         page = rec.orderBy(*[F.desc(c) for c in order]).limit(limit)

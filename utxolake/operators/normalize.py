@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from utxolake.functions import vocab
 from utxolake.functions.exprs import (
-    EMPTY_BYTES,
+    empty_bytes,
     block_unix_time,
     block_version,
     consensus_type,
@@ -221,8 +221,8 @@ def input_fields(i) -> dict:
     is_message = kind.isin(vocab.MESSAGE_INPUTS)
     is_signed = kind.isin(vocab.SIGNED_INPUTS)
     coin_or_message = is_coin | is_message
-    predicate = F.coalesce(f("predicate"), EMPTY_BYTES)
-    predicate_data = F.coalesce(f("predicate_data"), EMPTY_BYTES)
+    predicate = F.coalesce(f("predicate"), empty_bytes())
+    predicate_data = F.coalesce(f("predicate_data"), empty_bytes())
     return {
         "type": lookup(kind, vocab.INPUT_KINDS),
         "utxo_id": F.when(is_coin | is_contract, utxo_struct_key(f("utxo_id"))),
@@ -245,7 +245,7 @@ def input_fields(i) -> dict:
         "sender": F.when(is_message, f("sender")),
         "recipient": F.when(is_message, f("recipient")),
         "nonce": F.when(is_message, f("nonce")),
-        "data": F.when(is_message, F.coalesce(f("data"), EMPTY_BYTES)),
+        "data": F.when(is_message, F.coalesce(f("data"), empty_bytes())),
         "tx_pointer": F.when(is_coin | is_contract, f("tx_pointer")),
     }
 

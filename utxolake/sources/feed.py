@@ -60,10 +60,24 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def _select(df: DataFrame, cols: Iterable[str] | None, keep: Iterable[str]) -> DataFrame:
     if cols is None:
         return df
-    wanted = list(dict.fromkeys([*keep, *cols]))
+    wanted = list(dict.fromkeys([*keep, *cols, "received_at"]))
     return df.select(*wanted)
 
 
+def earliest_per_key(df: DataFrame, keys: list[str], partition_col: str = "block_height") -> DataFrame:
+    """One row per key: the earliest delivered copy (``received_at`` dropped).
+
+    The table is hash-partitioned on ``partition_col`` (a prefix of the key), so the grouping,
+    and every later join on that column, need no further shuffle.
+    """
+    others = [c for c in df.columns if c not in keys and c != "received_at"]
+    grouped = df.repartition(partition_col).groupBy(*keys)
+    if not others:
+        return grouped.agg(F.min("received_at").alias("_first")).select(*keys)
+    kept = grouped.agg(F.min_by(F.struct(*others), "received_at").alias("_kept"))
+    return kept.select(*keys, "_kept.*")
+
+
 class Feed:
     """The distinct rows of the feed tables, from files or from given DataFrames."""
 
@@ -77,6 +91,15 @@ class Feed:
         """A feed over DataFrames already in hand (tests, micro-batches, staged tables)."""
         return cls(spark, None, frames)
 
+    def keys_matching(self, name: str, condition, keys: list[str]) -> "Feed":
+        """The same feed with table ``name`` cut to the keys that have at least one delivered
+        copy satisfying ``condition``. The condition is pushed to the scan; the later
+        deduplication still picks each key's copy among all of its deliveries, so a lookup
+        gives the same rows as filtering the distinct table."""
+        raw = self.raw(name)
+        hits = raw.where(condition).select(*keys).distinct()
+        return self.with_frames(**{name: raw.join(hits, keys, "left_semi")})
+
     def with_frames(self, **frames: DataFrame) -> "Feed":
         """The same feed with some raw tables replaced (for example, pre-filtered)."""
         return Feed(self.spark, self.root, {**self._frames, **frames})
@@ -137,21 +160,21 @@ class Feed:
 
     def transactions(self, cols: Iterable[str] | None = None) -> DataFrame:
         df = _select(self.raw("feed_transactions"), cols, ["block_height", "tx_index"])
-        return df.repartition("block_height").dropDuplicates(["block_height", "tx_index"])
+        return earliest_per_key(df, ["block_height", "tx_index"])
 
     def statuses(self, cols: Iterable[str] | None = None) -> DataFrame:
         df = _select(self.raw("feed_statuses"), cols, ["block_height", "status_index"])
-        return df.repartition("block_height").dropDuplicates(["block_height", "status_index"])
+        return earliest_per_key(df, ["block_height", "status_index"])
 
     def receipts(self, cols: Iterable[str] | None = None) -> DataFrame:
         keys = ["block_height", "status_index", "receipt_index"]
         df = _select(self.raw("feed_receipts"), cols, keys)
-        return df.repartition("block_height").dropDuplicates(keys)
+        return earliest_per_key(df, keys)
 
     def events(self, cols: Iterable[str] | None = None) -> DataFrame:
         keys = ["block_height", "event_index"]
         df = _select(self.raw("feed_events"), cols, keys)
-        return df.repartition("block_height").dropDuplicates(keys)
+        return earliest_per_key(df, keys)
 
     # ----------------------------------------------------------------- pairing
     def paired(

@@ -125,10 +125,9 @@ class ModelStream:
             events = ux.utxo_event_rows(feed).withColumn("hb", hb)
             touched = self._upsert_by_key(events, "utxo_events_by_key", "utxo_id",
                                           ["tx_id", "status", "position"], buckets)
-            state = ux.partial_state(self._key_rows("utxo_events_by_key", touched)).select(
-                *ux.state_columns(), F.col("kb"))
-            self._replace_partitions(state.withColumn("kb", F.pmod(F.xxhash64(F.unhex(F.substring("utxo_id", 3, 68))),
-                                                                     F.lit(self.key_buckets))), "utxos", "kb")
+            folded = ux.partial_state(self._key_rows("utxo_events_by_key", touched))
+            state = folded.withColumn("kb", self._key_bucket("utxo_id")).select(*ux.state_columns(), "kb")
+            self._replace_partitions(state, "utxos", "kb")
         if "predicates" in self.tables:
             uses = rl.predicate_use_rows(feed).join(feed.block_times(), "block_height", "left").withColumn("hb", hb)
             touched = self._upsert_by_key(uses, "predicate_uses_by_key", "predicate_address",
