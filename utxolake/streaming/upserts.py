@@ -183,9 +183,14 @@ class ModelStream:
         return self.spark.read.parquet(f"{self.root}/{name}").drop(part)
 
     def counts(self) -> DataFrame:
+        from pyspark.errors import AnalysisException
+
         rows = []
         for name in self.tables:
-            n = self.table(name).count() if _exists(self.spark, f"{self.root}/{name}") else 0
+            try:
+                n = self.table(name).count()
+            except AnalysisException:
+                n = 0  # the table has received no rows yet, so it has no data files
             rows.append((name, n))
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
