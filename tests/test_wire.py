@@ -88,7 +88,7 @@ def test_decode_verdicts_and_redelivery(spark, records):
     all_records = records.unionByName(wire.parsed_records(extra))
     d = by_key(wire.decode_wire_records(all_records), "seq")
     assert not d[(5,)].parsed and not d[(6,)].parsed and d[(5,)].error
-    assert not d[(1,)].ok and "hex:data" in d[(1,)].error
+    assert not d[(1,)].ok and "hex:data" in d[(1,)].error and "unsigned:pc" in d[(1,)].error
     assert d[(8,)].record_type == "call" and d[(8,)].amount is None and d[(8,)].block_height == 4294967295
     assert d[(9,)].redelivered and not d[(1,)].redelivered
     assert all((r.error is None) == r.ok for r in d.values())

@@ -34,15 +34,29 @@ TEXT_FIELD = "label"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+ALL_FIELDS = list(dict.fromkeys([*HEX_FIELDS, *U64_FIELDS, *U32_FIELDS, *ENUM_FIELDS, *TIME_FIELDS,
+                                  FLAG_FIELD, TEXT_FIELD]))
+
+
 def parsed_records(wire: DataFrame) -> DataFrame:
-    """wire_records with ``doc`` (the payload as VARIANT, null unless a JSON object) and
-    ``entity`` lower-cased."""
+    """wire_records with ``doc`` (the payload as VARIANT, null unless a JSON object),
+    ``entity`` lower-cased, and for every checked field its JSON type (``_t_{field}``: null
+    when absent, VOID for JSON null) and its text (``_s_{field}``).
+
+    The document is parsed once per record, in one pass, and each field is extracted once, so
+    the checks below are plain string and number expressions over these columns.
+    """
     v = F.try_parse_json("payload")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    return wire.select(
-        "seq", "subject", F.lower(F.trim("entity")).alias("entity"), "payload", "published_at",
-        F.when(is_object, v).alias("doc"),
-    )
+    parsed = wire.select(
+        "seq", "subject", F.lower(F.trim("entity")).alias("entity"), "payload", "published_at", v.alias("_v"))
+    doc = F.when(F.schema_of_variant("_v").startswith("OBJECT"), F.col("_v"))
+    parsed = parsed.select("*", doc.alias("doc")).drop("_v")
+    fields = []
+    for name in ALL_FIELDS:
+        value = F.try_variant_get("doc", f"$.{name}", "variant")
+        fields += [F.schema_of_variant(value).alias(f"_t_{name}"),
+                   F.try_variant_get("doc", f"$.{name}", "string").alias(f"_s_{name}")]
+    return parsed.select("*", *fields)
 
 
 def _field(name: str) -> Column:
@@ -51,15 +65,15 @@ def _field(name: str) -> Column:
 
 
 def _json_type(name: str) -> Column:
-    return F.schema_of_variant(_field(name))
+    return F.col(f"_t_{name}")
 
 
 def _text(name: str) -> Column:
-    return F.try_variant_get("doc", f"$.{name}", "string")
+    return F.col(f"_s_{name}")
 
 
 def present(name: str) -> Column:
-    return _field(name).isNotNull()
+    return _json_type(name).isNotNull()
 
 
 # --------------------------------------------------------------------------- hex
@@ -200,43 +214,54 @@ def clean_flag_and_text_columns(records: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- whole records
 def record_checks() -> dict[str, Column]:
-    """Every per-field check of a record, for the record-level verdict."""
-    return {
-        "hex": F.array(*[hex_check(f, w) for f, w in HEX_FIELDS.items()]),
-        "unsigned": F.array(*unsigned_checks()),
-        "enum": F.array(*[enum_check(f) for f in ENUM_FIELDS]),
-        "time": F.array(*[time_check(f) for f in TIME_FIELDS]),
-    }
+    """Every per-field check of a record, by '{family}:{field}'."""
+    checks = {f"hex:{f}": hex_check(f, w) for f, w in HEX_FIELDS.items()}
+    checks.update({f"unsigned:{f}": unsigned_check(f, 64) for f in U64_FIELDS})
+    checks.update({f"unsigned:{f}": unsigned_check(f, 32) for f in U32_FIELDS})
+    checks.update({f"enum:{f}": enum_check(f) for f in ENUM_FIELDS})
+    checks.update({f"time:{f}": time_check(f) for f in TIME_FIELDS})
+    checks[f"flag:{FLAG_FIELD}"] = flag_check()
+    return checks
 
 
 def decode_wire_records(records: DataFrame) -> DataFrame:
     """One row per wire record: parsed / ok verdicts, an error text naming the failed fields,
     the typed record kind, amount and height, and whether an earlier ``seq`` carried the same
-    payload. Redeliveries are found by grouping on a digest of the payload (map-side combined),
-    never by gathering a payload's records."""
+    payload.
+
+    Each field check is computed once, as a column; the verdict is plain column logic over
+    them. Redeliveries are found by grouping on a digest of the payload (map-side combined),
+    never by gathering a payload's records.
+    """
     checks = record_checks()
+    names = {label: f"_c{i}" for i, label in enumerate(checks)}
+    staged = records.select(
+        "seq", "entity", "payload", F.col("doc").isNotNull().alias("parsed"),
+        *[c.alias(names[label]) for label, c in checks.items()],
+    )
 
-    def failed(arr: Column, family: str) -> Column:
-        bad = F.filter(arr, lambda c: F.coalesce(c["present"], F.lit(False)) & ~F.coalesce(c["ok"], F.lit(False)))
-        return F.transform(bad, lambda c: F.concat(F.lit(f"{family}:"), c["field"]))
+    def check(label: str) -> Column:
+        return F.col(names[label])
 
-    flag = flag_check()
-    flag_failed = F.when(~flag["ok"], F.array(F.lit(f"flag:{FLAG_FIELD}"))).otherwise(F.array().cast("array<string>"))
-    failures = F.concat(*[failed(arr, fam) for fam, arr in checks.items()], flag_failed)
-    parsed = F.col("doc").isNotNull()
-    errors = F.when(~parsed, F.lit("payload is not a JSON object")).otherwise(
-        F.when(F.size(failures) > 0, F.concat(F.lit("invalid "), F.array_join(failures, ", "))))
+    failures = F.concat_ws(", ", *[
+        F.when(F.coalesce(check(label)["present"], F.lit(False)) & ~F.coalesce(check(label)["ok"], F.lit(False)),
+               F.lit(label))
+        for label in checks
+    ])
+    parsed = F.col("parsed")
+    errors = F.when(~parsed, F.lit("payload is not a JSON object")).when(
+        failures != "", F.concat(F.lit("invalid "), failures))
 
-    def pick(arr: Column, name: str, field: str) -> Column:
-        hit = F.filter(arr, lambda c: (c["field"] == name) & c["ok"] & c["present"])
-        return F.try_element_at(hit, F.lit(1))[field]
+    def value(label: str) -> Column:
+        c = check(label)
+        return F.when(parsed & c["present"] & c["ok"], c["value"])
 
     digest = F.sha2("payload", 256)
-    base = records.select(
-        "seq", "entity", parsed.alias("parsed"), errors.alias("error"),
-        F.when(parsed, pick(checks["enum"], "type", "value")).alias("record_type"),
-        F.when(parsed, pick(checks["unsigned"], "amount", "value")).alias("amount"),
-        F.when(parsed, pick(checks["unsigned"], "block_height", "value")).cast("bigint").alias("block_height"),
+    base = staged.select(
+        "seq", "entity", "parsed", errors.alias("error"),
+        value("enum:type").alias("record_type"),
+        value("unsigned:amount").alias("amount"),
+        value("unsigned:block_height").cast("bigint").alias("block_height"),
         digest.alias("payload_digest"),
     )
     first_seq = records.groupBy(digest.alias("payload_digest")).agg(F.min("seq").alias("first_seq"))

@@ -36,7 +36,7 @@ from utxolake.streaming import upserts as up
 
 WINDOW = 40
 SPLIT_BYTES = 65536
-FILE_CAP_BYTES = 262144
+FILE_CAP_BYTES = 1 << 20
 
 
 def _feed(spark: SparkSession, root: str) -> Feed:
