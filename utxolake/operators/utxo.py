@@ -16,38 +16,48 @@ from pyspark.sql import functions as F
 from utxolake.functions import vocab
 from utxolake.functions.exprs import hex_text, lookup, parse_hex_param, utxo_key, utxo_struct_key, wrap_u64
 from utxolake.functions.feed_sql import UTXO_EVENTS_SQL, with_feed
-from utxolake.operators.normalize import exploded_inputs, exploded_outputs
 from utxolake.sources.feed import Feed
 
 _OUTPUT_UTXO_TYPES = {"Coin": "output_coin", "Change": "output_change", "Variable": "output_variable"}
 
 
 def utxo_event_rows(feed: Feed) -> DataFrame:
-    """UTXO events with binary ids and full u64 amounts (the internal form)."""
-    ins = exploded_inputs(feed).where(F.col("i.kind").isin(["Contract", *vocab.COIN_INPUTS]))
-    is_contract = F.col("i.kind") == "Contract"
-    spent = ins.select(
-        "tx_id", "block_height", "tx_index", F.col("input_index").alias("position"),
-        utxo_struct_key("i.utxo_id").alias("utxo_id"),
-        F.when(is_contract, "input_contract").otherwise("input_coin").alias("type"),
-        F.lit("spent").alias("status"),
-        F.when(~is_contract, F.col("i.asset_id")).alias("asset_id"),
-        F.when(~is_contract, F.col("i.amount")).alias("amount"),
-        F.when(~is_contract, F.col("i.owner")).alias("to_address"),
-        F.when(is_contract, F.col("i.contract_id")).alias("contract_id"),
-    )
-    outs = exploded_outputs(feed).where(F.col("o.kind").isin(list(_OUTPUT_UTXO_TYPES)))
-    unspent = outs.select(
-        "tx_id", "block_height", "tx_index", F.col("output_index").alias("position"),
-        utxo_key("tx_id", "output_index").alias("utxo_id"),
-        lookup("o.kind", _OUTPUT_UTXO_TYPES).alias("type"),
-        F.lit("unspent").alias("status"),
-        F.col("o.asset_id").alias("asset_id"),
-        F.col("o.amount").alias("amount"),
-        F.col("o.to").alias("to_address"),
-        F.lit(None).cast("binary").alias("contract_id"),
+    """UTXO events with binary ids and full u64 amounts (the internal form).
+
+    Spends and creations come from one pass over the paired transactions: each transaction's
+    inputs and outputs are mapped to event structs, concatenated and exploded once.
+    """
+    paired = feed.paired(["inputs", "outputs"])
+    null_bin = F.lit(None).cast("binary")
+
+    def spend(x, i):
+        is_contract = x["kind"] == "Contract"
+        return F.struct(
+            i.cast("int").alias("position"), utxo_struct_key(x["utxo_id"]).alias("utxo_id"),
+            F.when(is_contract, "input_contract").otherwise("input_coin").alias("type"),
+            F.lit("spent").alias("status"),
+            F.when(~is_contract, x["asset_id"]).alias("asset_id"),
+            F.when(~is_contract, x["amount"]).alias("amount"),
+            F.when(~is_contract, x["owner"]).alias("to_address"),
+            F.when(is_contract, x["contract_id"]).alias("contract_id"),
+            x["kind"].isin(["Contract", *vocab.COIN_INPUTS]).alias("_keep"),
+        )
+
+    def create(x, i):
+        return F.struct(
+            i.cast("int").alias("position"), utxo_key(F.col("tx_id"), i).alias("utxo_id"),
+            lookup(x["kind"], _OUTPUT_UTXO_TYPES).alias("type"), F.lit("unspent").alias("status"),
+            x["asset_id"].alias("asset_id"), x["amount"].alias("amount"), x["to"].alias("to_address"),
+            null_bin.alias("contract_id"), x["kind"].isin(list(_OUTPUT_UTXO_TYPES)).alias("_keep"),
+        )
+
+    events = F.concat(
+        F.transform(F.coalesce("inputs", F.array()), spend),
+        F.transform(F.coalesce("outputs", F.array()), create),
     )
-    return spent.unionByName(unspent)
+    x = paired.select("tx_id", "block_height", "tx_index", F.explode(events).alias("e")).where("e._keep")
+    return x.select("tx_id", "block_height", "tx_index", "e.position", "e.utxo_id", "e.type", "e.status",
+                    "e.asset_id", "e.amount", "e.to_address", "e.contract_id")
 
 
 def utxo_events(feed: Feed) -> DataFrame:

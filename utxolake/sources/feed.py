@@ -78,6 +78,17 @@ def earliest_per_key(df: DataFrame, keys: list[str], partition_col: str = "block
     return kept.select(*keys, "_kept.*")
 
 
+def co_partition_on_height(spark: SparkSession) -> None:
+    """Let joins reuse the block-height partitioning of the feed.
+
+    Every block-scoped table is hash-partitioned on block height once, when it is deduplicated.
+    Joins on (block_height, position) or (block_height, status_index) are then already
+    co-partitioned; Spark re-shuffles them unless it may co-partition on a subset of the join
+    keys. Blocks bound the rows per height, so height alone spreads the work evenly.
+    """
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 class Feed:
     """The distinct rows of the feed tables, from files or from given DataFrames."""
 
@@ -85,6 +96,7 @@ class Feed:
         self.spark = spark
         self.root = root
         self._frames = dict(frames or {})
+        co_partition_on_height(spark)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Feed":
