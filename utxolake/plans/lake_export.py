@@ -3,7 +3,7 @@
 All ranges of a table are written by one Spark job: rows are hash-partitioned on the range, so a
 range's rows land in one task and one file, and sorted within the task into height order. The
 part files are then moved to their object keys. A range whose table has no rows still gets a
-schema-only file when asked for. Row counts are read back from the files just written.
+schema-only file when asked for. Row counts come from the same rows with their columns pruned.
 """
 
 from __future__ import annotations
@@ -131,8 +131,9 @@ def write_range_table(
         .mode("overwrite")
         .save(staging)
     )
-    counts = _written_counts(spark, staging)
-    manifest = []
+    counts = _range_counts(ranged)
+    parts = _part_files(spark, staging)
+    manifest, moves, copies = [], [], []
     empty_file = None
     for start, end in sorted(ranges):
         n = counts.get((start, end), 0)
@@ -149,25 +150,53 @@ def write_range_table(
                     .mode("overwrite").save(empty_dir)
                 )
                 empty_file = _single_part(spark, empty_dir)
-            _copy(spark, empty_file, target)
+            copies.append((empty_file, target))
         else:
-            move(spark, _single_part(spark, f"{staging}/range_start={start}/range_end={end}"), target)
+            found = parts.get((start, end), [])
+            if len(found) != 1:
+                raise RuntimeError(f"expected one part file for range {start}-{end}, found {len(found)}")
+            moves.append((found[0], target))
         manifest.append({"table_name": table, "start_height": int(start), "end_height": int(end),
                          "row_count": int(n), "object_key": key})
+    _in_parallel(lambda pair: move(spark, *pair), moves)
+    _in_parallel(lambda pair: _copy(spark, *pair), copies)
     _remove_own(spark, staging_root)
     return manifest
 
 
-def _written_counts(spark: SparkSession, staging: str) -> dict[tuple[int, int], int]:
-    """Rows per range, read back from the files just written (only the partition columns)."""
+def _in_parallel(fn, items, threads: int = 32) -> None:
+    """Run file-system metadata calls concurrently (object stores answer each in milliseconds)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(fn, items))
+
+
+def _part_files(spark: SparkSession, staging: str) -> dict[tuple[int, int], list[str]]:
+    """Part files of a partitioned write, by (range_start, range_end), from one recursive listing."""
     fs, p = _fs(spark, staging)
+    out: dict[tuple[int, int], list[str]] = {}
     if not fs.exists(p):
-        return {}
-    df = spark.read.format(AVRO).load(staging)
-    return {
-        (row["range_start"], row["range_end"]): row["n"]
-        for row in df.groupBy("range_start", "range_end").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+        return out
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        path = it.next().getPath()
+        name = path.getName()
+        if not name.endswith(".avro") or name.startswith("."):
+            continue
+        end_dir = path.getParent().getName()
+        start_dir = path.getParent().getParent().getName()
+        if start_dir.startswith("range_start=") and end_dir.startswith("range_end="):
+            key = (int(start_dir.split("=", 1)[1]), int(end_dir.split("=", 1)[1]))
+            out.setdefault(key, []).append(path.toString())
+    return out
+
+
+def _range_counts(ranged: DataFrame) -> dict[tuple[int, int], int]:
+    """Rows per range. Only the range columns are kept, so Catalyst prunes the export
+    projection and reads just the key columns the joins need; one small row per range returns."""
+    grouped = ranged.select("range_start", "range_end").groupBy("range_start", "range_end").count()
+    return {(row["range_start"], row["range_end"]): row["count"] for row in grouped.collect()}
 
 
 def ranges_of_heights(heights: DataFrame, parts: DataFrame, bucket_width: int = 1 << 12) -> DataFrame:
