@@ -94,17 +94,30 @@ def _oversized_ranges(spark: SparkSession, lake_root: str, written: list[dict],
 
 def _halve_ranges(heights: DataFrame, ranges: set) -> dict:
     """Split each range holding more than one block into its first (count div 2) blocks and the
-    rest. Only the heights of the given ranges are read (one small row per block)."""
+    rest, for all given ranges in one job: heights are ranked within their range (a window per
+    range, which holds at most one batch of heights), and only the split points come back."""
+    from pyspark.sql import Window
+
     if not ranges:
         return {"done": set(), "parts": []}
+    spark = heights.sparkSession
+    r = spark.createDataFrame(sorted(ranges), "range_start bigint, range_end bigint")
+    from utxolake.plans.lake_export import ranges_of_heights
+
+    ranked = ranges_of_heights(heights, r).withColumn(
+        "k", F.row_number().over(Window.partitionBy("range_start").orderBy("height")))
+    sizes = ranked.groupBy("range_start", "range_end").agg(F.count(F.lit(1)).alias("n"))
+    cuts = ranked.join(sizes, ["range_start", "range_end"]).where(
+        (F.col("n") > 1) & F.col("k").isin(F.floor(F.col("n") / 2), F.floor(F.col("n") / 2) + 1, F.col("n"), F.lit(1)))
+    by_range: dict = {}
+    for row in cuts.collect():
+        by_range.setdefault((row["range_start"], row["range_end"]), {})[row["k"]] = (row["height"], row["n"])
     parts, done = [], set()
-    for start, end in sorted(ranges):
-        hs = [r["height"] for r in heights.where(F.col("height").between(start, end)).orderBy("height").collect()]
-        if len(hs) <= 1:
-            continue
-        mid = len(hs) // 2
-        done.add((start, end))
-        parts += [(hs[0], hs[mid - 1]), (hs[mid], hs[-1])]
+    for key, marks in by_range.items():
+        n = next(iter(marks.values()))[1]
+        mid = n // 2
+        done.add(key)
+        parts += [(marks[1][0], marks[mid][0]), (marks[mid + 1][0], marks[n][0])]
     return {"done": done, "parts": parts}
 
 
