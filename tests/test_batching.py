@@ -111,3 +111,20 @@ def test_trailing_blocks_exact_cutoff(spark):
         assert got == sorted(heights)[-n:], n
     assert trailing_blocks(feed, None).count() == len(heights)
     assert trailing_blocks(feed, 2).where(F.col("block_time").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_split_parts_random_batches(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    rows, want = [], []
+    for batch in range(4):
+        n = rng.randint(1, 37)
+        heights = sorted(rng.sample(range(batch * 1000, batch * 1000 + 200), n))
+        sizes = [rng.choice([0, 5, 50, 500, 5000]) for _ in heights]
+        rows += [(h, b, batch * 1000) for h, b in zip(heights, sizes)]
+        want += brute_split(list(zip(heights, sizes)), 2000)
+    sized = spark.createDataFrame(rows, "height bigint, bytes bigint, batch_start bigint")
+    got = sorted(tuple(r) for r in batching.split_parts(sized, 2000).collect())
+    assert got == sorted(want)

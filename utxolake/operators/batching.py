@@ -1,13 +1,12 @@
 """Height batching and height audits.
 
 Batches are labels computed per row from the height (no ordering pass), so batching a table is a
-projection. The size-based split of a batch works on one small row per block, grouped by batch;
-a batch holds at most ``batch_size`` blocks, which bounds every group.
+projection. The size-based split of a batch works on one small row per block; windows and
+groups never span more than one batch, which holds at most ``batch_size`` blocks.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,31 +111,47 @@ def block_sizes(feed: Feed) -> DataFrame:
 def split_parts(sized: DataFrame, max_bytes: int) -> DataFrame:
     """Parts of each batch: ``sized`` has height, bytes and a batch label ``batch_start``.
 
-    A part whose bytes exceed ``max_bytes`` and that holds more than one block is replaced by
-    its first (count div 2) blocks and the rest, repeatedly. Each batch is at most
-    ``batch_size`` small block rows, so the grouped split holds a bounded group.
+    Halving a batch by block count forms a binary tree over the block positions: node [lo, hi)
+    splits at lo + (hi - lo) div 2. A part is a node that fits ``max_bytes`` (or holds one
+    block) below ancestors that do not, so each block's part is the widest fitting node on its
+    root-to-leaf path. The path of a block (at most log2(batch_size) + 1 nodes) is computed with
+    a native array fold, node sizes with a grouped sum, and the parts with one more aggregate;
+    no Python and no group larger than a batch.
     """
-
-    def halve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("height")
-        heights = pdf["height"].tolist()
-        prefix = [0]
-        for b in pdf["bytes"].tolist():
-            prefix.append(prefix[-1] + int(b))
-        out, stack = [], [(0, len(heights))]
-        while stack:
-            lo, hi = stack.pop()
-            total = prefix[hi] - prefix[lo]
-            if total > max_bytes and hi - lo > 1:
-                mid = lo + (hi - lo) // 2
-                stack.append((mid, hi))
-                stack.append((lo, mid))
-            else:
-                out.append((heights[lo], heights[hi - 1], hi - lo, total))
-        return pd.DataFrame(out, columns=["start_height", "end_height", "blocks", "bytes"])
-
-    schema = "start_height bigint, end_height bigint, blocks bigint, bytes bigint"
-    return sized.groupBy("batch_start").applyInPandas(halve, schema)
+    ranked = sized.select(
+        "batch_start", "height", "bytes",
+        (F.row_number().over(Window.partitionBy("batch_start").orderBy("height")) - 1).alias("k"),
+        F.count(F.lit(1)).over(Window.partitionBy("batch_start")).alias("n"),
+    )
+    depth = F.ceil(F.log2(F.col("n"))).cast("int") + 1
+    start = F.struct(F.lit(0).cast("bigint").alias("lo"), F.col("n").cast("bigint").alias("hi"),
+                     F.array().cast("array<struct<lo:bigint,hi:bigint>>").alias("path"))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = lo + F.floor((hi - lo) / 2).cast("bigint")
+        node = F.struct(lo.alias("lo"), hi.alias("hi"))
+        path = F.when(hi - lo >= 1, F.concat(acc["path"], F.array(node))).otherwise(acc["path"])
+        go_left = F.col("k") < mid
+        single = hi - lo <= 1
+        return F.struct(
+            F.when(single | go_left, lo).otherwise(mid).alias("lo"),
+            F.when(single, lo).when(go_left, mid).otherwise(hi).alias("hi"),
+            path.alias("path"),
+        )
+
+    paths = ranked.select("batch_start", "height", "bytes",
+                          F.explode(F.aggregate(F.sequence(F.lit(1), depth), start, step)["path"]).alias("node"))
+    nodes = paths.select("batch_start", "height", "bytes", F.col("node.lo").alias("lo"), F.col("node.hi").alias("hi"))
+    sums = nodes.groupBy("batch_start", "lo", "hi").agg(F.sum("bytes").alias("node_bytes"))
+    fitting = nodes.join(sums, ["batch_start", "lo", "hi"]).where(
+        (F.col("node_bytes") <= max_bytes) | (F.col("hi") - F.col("lo") == 1))
+    chosen = fitting.groupBy("batch_start", "height", "bytes").agg(
+        F.max_by(F.struct("lo", "hi"), F.col("hi") - F.col("lo")).alias("part"))
+    return chosen.groupBy("batch_start", "part").agg(
+        F.min("height").alias("start_height"), F.max("height").alias("end_height"),
+        F.count(F.lit(1)).alias("blocks"), F.sum("bytes").cast("bigint").alias("bytes"),
+    ).select("start_height", "end_height", "blocks", "bytes")
 
 
 def split_batches_by_size(
