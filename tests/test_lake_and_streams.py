@@ -104,3 +104,16 @@ def test_stream_upsert_relational_equals_batch(spark, root, scratch):
         s = spark.read.parquet(f"{scratch}/s/{name}").drop("hb", "kb", "updated_at", "created_at")
         b = spark.read.parquet(f"{scratch}/b/{name}").drop("updated_at", "created_at")
         assert spark_rows(s.select(*b.columns)) == spark_rows(b), name
+
+
+def test_hourly_partitions_hold_every_row(spark, root, scratch):
+    from utxolake.operators.export import export_transactions
+
+    feed = Feed(spark, root)
+    counts = backfill.hourly_partitioned_export(feed, f"{scratch}/hourly").collect()
+    totals = {}
+    for r in counts:
+        totals[r.table_name] = totals.get(r.table_name, 0) + r.row_count
+        assert os.path.isdir(f"{scratch}/hourly/{r.table_name}/year={r.year}/month={r.month}/day={r.day}/hour={r.hour}")
+    assert totals == {"blocks": export_blocks(feed).count(), "transactions": export_transactions(feed).count(),
+                      "receipts": export_receipts(feed).count()}

@@ -156,28 +156,28 @@ def write_range_files(
 
 def hourly_partitioned_export(feed: Feed, out_root: str) -> DataFrame:
     """Write the three lake tables under ``table/year=/month=/day=/hour=`` of block time (UTC)
-    and return the row count of every non-empty partition, read back from what was written."""
+    and return the row count of every non-empty partition, read back from what was written.
+
+    The whole feed is not persisted: each table reads the others only for pruned key columns
+    (transaction positions, status ids, block context), so re-reading them is cheaper than
+    spilling the full distinct feed to executor disks.
+    """
     spark = feed.spark
-    f = materialize(feed)
-    try:
-        rows = lake_rows(f)
-        for table, df in rows.items():
-            t = F.col("time") if table == "blocks" else F.col("blockTime")
-            ts = F.timestamp_seconds(t)
-            order = [c for c in df.columns if c.startswith("_")]
-            out = df.drop(*order).select(
-                "*", F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"),
-                F.hour(ts).alias("hour"))
-            schema = lake_schema(df, table)
-            (
-                out.repartition("year", "month", "day", "hour")
-                .write.format(AVRO).option("avroSchema", avro_schema(schema, table))
-                .option("compression", "deflate").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("year", "month", "day", "hour")
-                .mode("overwrite").save(f"{out_root.rstrip('/')}/{table}")
-            )
-    finally:
-        f.release()
+    for table, df in lake_rows(feed).items():
+        t = F.col("time") if table == "blocks" else F.col("blockTime")
+        ts = F.timestamp_seconds(t)
+        order = [c for c in df.columns if c.startswith("_")]
+        out = df.drop(*order).select(
+            "*", F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"),
+            F.hour(ts).alias("hour"))
+        schema = lake_schema(df, table)
+        (
+            out.repartition("year", "month", "day", "hour")
+            .write.format(AVRO).option("avroSchema", avro_schema(schema, table))
+            .option("compression", "deflate").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month", "day", "hour")
+            .mode("overwrite").save(f"{out_root.rstrip('/')}/{table}")
+        )
     counts = None
     for table in ("blocks", "transactions", "receipts"):
         c = (
