@@ -7,6 +7,7 @@ import pytest
 
 from compare import diff, duckdb_rows, spark_rows
 from utxolake import jobs
+from utxolake.functions import wire
 from utxolake.operators import analytics, batching, integrity, lookups, utxo
 from utxolake.streaming import admission
 
@@ -31,6 +32,8 @@ CASES = {
     "receipts_for_contract": (jobs.receipts_for_contract, lookups.RECEIPTS_FOR_CONTRACT_SQL),
     "check_integrity": (jobs.check_integrity, integrity.CHECK_INTEGRITY_SQL),
     "tumble_by_height": (jobs.tumble_by_height, admission.TUMBLE_BY_HEIGHT_SQL),
+    "clean_enum_columns": (jobs.clean_enum_columns, wire.CLEAN_ENUM_COLUMNS_SQL),
+    "clean_flag_and_text_columns": (jobs.clean_flag_and_text_columns, wire.CLEAN_FLAG_AND_TEXT_COLUMNS_SQL),
 }
 
 

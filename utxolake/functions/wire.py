@@ -270,3 +270,41 @@ def decode_wire_records(records: DataFrame) -> DataFrame:
         "seq", "entity", "parsed", F.col("error").isNull().alias("ok"), "error", "record_type", "amount",
         "block_height", (F.col("seq") > F.col("first_seq")).alias("redelivered"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of two cleaners over the wire_records view, using DuckDB's JSON functions.
+_ENUM_VOCAB_SQL = ", ".join(
+    f"('{entity}', '{field}', '{word}')" for (entity, field), words in WIRE_ENUMS.items() for word in words)
+
+WIRE_DOCS_SQL = """
+WITH docs AS (SELECT seq, lower(trim(entity)) AS entity, payload FROM wire_records
+              WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')
+"""
+
+CLEAN_ENUM_COLUMNS_SQL = WIRE_DOCS_SQL + f""",
+fields AS (SELECT seq, entity, name AS field, json_extract_string(payload, '$.' || name) AS raw
+           FROM docs, (VALUES ('type'), ('status'), ('consensus_type')) AS v(name)
+           WHERE json_type(payload, '$.' || name) = 'VARCHAR'),
+vocab AS (SELECT * FROM (VALUES {_ENUM_VOCAB_SQL}) AS t(entity, field, word))
+SELECT f.seq, f.field, f.raw, v.word AS value, v.word IS NOT NULL AS ok
+FROM fields f LEFT JOIN vocab v
+  ON v.entity = f.entity AND v.field = f.field
+ AND replace(v.word, '_', '') = lower(regexp_replace(f.raw, '[_\\-\\s]', '', 'g'))
+"""
+
+CLEAN_FLAG_AND_TEXT_COLUMNS_SQL = WIRE_DOCS_SQL + """,
+typed AS (SELECT seq, json_type(payload, '$.is_final') AS ft, json_extract_string(payload, '$.is_final') AS fs,
+                 json_type(payload, '$.label') AS lt, json_extract_string(payload, '$.label') AS ls,
+                 json_extract(payload, '$.label') AS lj
+          FROM docs),
+flags AS (SELECT seq, CASE WHEN ft = 'BOOLEAN' THEN fs = 'true'
+                           WHEN ft = 'VARCHAR' AND fs = 'Bool(true)' THEN true
+                           WHEN ft = 'VARCHAR' AND fs = 'Bool(false)' THEN false END AS flag,
+                 ft, lt, ls, lj FROM typed WHERE ft IS NOT NULL OR lt IS NOT NULL)
+SELECT seq, flag,
+       CASE WHEN lt = 'VARCHAR' THEN nullif(ls, '') WHEN lt IS NOT NULL AND lt <> 'NULL' THEN CAST(lj AS VARCHAR) END
+         AS label,
+       (ft IS NULL OR ft = 'NULL' OR flag IS NOT NULL) AS ok
+FROM flags
+"""
