@@ -34,6 +34,7 @@ CASES = {
     "tumble_by_height": (jobs.tumble_by_height, admission.TUMBLE_BY_HEIGHT_SQL),
     "clean_enum_columns": (jobs.clean_enum_columns, wire.CLEAN_ENUM_COLUMNS_SQL),
     "clean_flag_and_text_columns": (jobs.clean_flag_and_text_columns, wire.CLEAN_FLAG_AND_TEXT_COLUMNS_SQL),
+    "clean_unsigned_columns": (jobs.clean_unsigned_columns, wire.CLEAN_UNSIGNED_COLUMNS_SQL),
 }
 
 

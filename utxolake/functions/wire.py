@@ -56,7 +56,32 @@ def parsed_records(wire: DataFrame) -> DataFrame:
         value = F.try_variant_get("doc", f"$.{name}", "variant")
         fields += [F.schema_of_variant(value).alias(f"_t_{name}"),
                    F.try_variant_get("doc", f"$.{name}", "string").alias(f"_s_{name}")]
-    return parsed.select("*", *fields)
+    typed = parsed.select("*", *fields)
+    numbers = [_parsed_number(f).alias(f"_n_{f}") for f in [*U64_FIELDS, *U32_FIELDS]]
+    seconds = [_parsed_seconds(f).alias(f"_sec_{f}") for f in TIME_FIELDS]
+    return typed.select("*", *numbers, *seconds)
+
+
+def _parsed_number(name: str) -> Column:
+    """A JSON integer or a digit string as decimal(21,0); JSON null as 0; otherwise null."""
+    t = F.col(f"_t_{name}")
+    text = F.col(f"_s_{name}")
+    is_int = t.isin(_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    is_digits = (t == "STRING") & text.rlike("^[0-9]+$") & (F.length(text) <= 20)
+    return F.when(t == "VOID", F.lit(Decimal(0)).cast("decimal(21,0)")).when(
+        is_int | is_digits, text.try_cast("decimal(21,0)"))
+
+
+def _parsed_seconds(name: str) -> Column:
+    """Unix seconds from a JSON integer, a digit string or a '0x' + 16-hex-digit TAI64 label."""
+    t = F.col(f"_t_{name}")
+    text = F.col(f"_s_{name}")
+    is_int = t.isin(_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    is_digits = (t == "STRING") & text.rlike("^[0-9]{1,19}$")
+    is_tai = (t == "STRING") & text.rlike("^0x[0-9a-fA-F]{16}$")
+    label = F.conv(F.substring(text, 3, 16), 16, 10).try_cast("decimal(20,0)")
+    from_tai = (label - F.lit(Decimal(TAI64_UNIX_OFFSET))).try_cast("bigint")
+    return F.when(is_int | is_digits, text.try_cast("bigint")).when(is_tai, from_tai)
 
 
 def _field(name: str) -> Column:
@@ -109,13 +134,8 @@ def _explode_present(records: DataFrame, checks: Column, cols: list[str]) -> Dat
 # --------------------------------------------------------------------------- unsigned
 def unsigned_check(name: str, bits: int) -> Column:
     """Struct(field, value, signed, ok, present) for one unsigned field (u64 or u32)."""
-    t = _json_type(name)
-    text = _text(name)
     limit = Decimal(2**bits - 1)
-    is_null = t == "VOID"
-    is_int = t.isin(_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
-    is_digits = (t == "STRING") & text.rlike("^[0-9]+$") & (F.length(text) <= 20)
-    number = F.when(is_null, F.lit(Decimal(0))).when(is_int | is_digits, text.try_cast("decimal(21,0)"))
+    number = F.col(f"_n_{name}")
     ok = F.coalesce(number.between(F.lit(Decimal(0)), F.lit(limit)), F.lit(False))
     value = F.when(ok, number.cast("decimal(20,0)"))
     signed = F.when(value >= F.lit(Decimal(TWO_63)), (value - F.lit(Decimal(TWO_64))).cast("bigint")) \
@@ -163,15 +183,8 @@ def clean_enum_columns(records: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- time
 def time_check(name: str) -> Column:
     """Struct(field, unix_seconds, ts, ok, present) for one time field."""
-    t = _json_type(name)
-    text = _text(name)
-    is_null = t == "VOID"
-    is_int = t.isin(_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
-    is_digits = (t == "STRING") & text.rlike("^[0-9]{1,19}$")
-    is_tai = (t == "STRING") & text.rlike("^0x[0-9a-fA-F]{16}$")
-    label = F.conv(F.substring(text, 3, 16), 16, 10).try_cast("decimal(20,0)")
-    from_tai = (label - F.lit(Decimal(TAI64_UNIX_OFFSET))).try_cast("bigint")
-    seconds = F.when(is_int | is_digits, text.try_cast("bigint")).when(is_tai, from_tai)
+    is_null = _json_type(name) == "VOID"
+    seconds = F.col(f"_sec_{name}")
     in_range = seconds.between(MIN_UNIX_SECONDS, MAX_UNIX_SECONDS)
     ok = is_null | F.coalesce(in_range, F.lit(False))
     good = F.when(~is_null & ok, seconds)
@@ -308,3 +321,25 @@ SELECT seq, flag,
        (ft IS NULL OR ft = 'NULL' OR flag IS NOT NULL) AS ok
 FROM flags
 """
+
+CLEAN_UNSIGNED_COLUMNS_SQL = WIRE_DOCS_SQL + """,
+fields AS (SELECT seq, name AS field, bits, json_type(payload, '$.' || name) AS t,
+                  json_extract_string(payload, '$.' || name) AS s
+           FROM docs, (VALUES ('amount', 64), ('gas', 64), ('pc', 64), ('is', 64), ('da_height', 64),
+                              ('block_height', 32), ('height', 32)) AS v(name, bits)
+           WHERE json_type(payload, '$.' || name) IS NOT NULL),
+nums AS (SELECT seq, field, bits,
+                CASE WHEN t = 'NULL' THEN CAST(0 AS HUGEINT)
+                     WHEN t IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(s AS HUGEINT)
+                     WHEN t = 'VARCHAR' AND regexp_full_match(s, '[0-9]+') AND length(s) <= 20
+                       THEN TRY_CAST(s AS HUGEINT) END AS v
+         FROM fields),
+checked AS (SELECT *, coalesce(v BETWEEN 0 AND CASE bits WHEN 64 THEN CAST('18446744073709551615' AS HUGEINT)
+                                                    ELSE 4294967295 END, false) AS ok FROM nums)
+SELECT seq, field, CASE WHEN ok THEN CAST(v AS DECIMAL(20,0)) END AS value,
+       CASE WHEN ok THEN CASE WHEN v >= CAST('9223372036854775808' AS HUGEINT)
+                              THEN CAST(v - CAST('18446744073709551616' AS HUGEINT) AS BIGINT)
+                              ELSE CAST(v AS BIGINT) END END AS signed,
+       ok
+FROM checked
+"""
