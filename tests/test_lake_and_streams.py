@@ -117,3 +117,22 @@ def test_hourly_partitions_hold_every_row(spark, root, scratch):
         assert os.path.isdir(f"{scratch}/hourly/{r.table_name}/year={r.year}/month={r.month}/day={r.day}/hour={r.hour}")
     assert totals == {"blocks": export_blocks(feed).count(), "transactions": export_transactions(feed).count(),
                       "receipts": export_receipts(feed).count()}
+
+
+def test_block_feed_stream_equals_batch(spark, root, scratch):
+    from utxolake.operators.normalize import read_block_feed, read_block_feed_stream
+
+    stream = read_block_feed_stream(spark, root, after_height=2)
+    q = (stream.writeStream.format("memory").queryName("block_feed_check").outputMode("complete")
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark_rows(spark.table("block_feed_check"))
+    assert got == spark_rows(read_block_feed(Feed(spark, root), after_height=2))
+
+
+def test_streamed_admission_equals_batch(spark, root, scratch):
+    from utxolake.streaming.admission import admit_contiguous_stream, admitted_blocks
+
+    got = spark_rows(admit_contiguous_stream(spark, root, f"{scratch}/adm", -1, 4))
+    want = spark_rows(admitted_blocks(Feed(spark, root).raw("feed_blocks"), -1))
+    assert got == want and sum(got.values()) > 0
