@@ -230,17 +230,26 @@ class Feed:
 
 
 def materialize(feed: Feed, tables: Iterable[str] = ("feed_blocks", "feed_transactions", "feed_statuses",
-                                                     "feed_receipts")) -> "MaterializedFeed":
-    """Read and deduplicate the given tables once, persist them, and serve every later job from
-    the persisted distinct rows (used when one pass feeds several outputs)."""
-    return MaterializedFeed(feed, tables)
+                                                     "feed_receipts"), reliable: bool = True) -> "MaterializedFeed":
+    """Read and deduplicate the given tables once and serve every later job from those distinct
+    rows (used when one pass feeds several outputs).
+
+    With ``reliable`` (the default) the rows are checkpointed to the shared checkpoint folder:
+    the lineage is cut, a lost executor costs no recomputation from the feed, and the
+    block-height partitioning is kept. Otherwise they are persisted on the executors.
+    """
+    return MaterializedFeed(feed, tables, reliable)
 
 
 class MaterializedFeed(Feed):
     """A feed whose distinct tables are computed once and persisted (memory, spilling to disk)."""
 
-    def __init__(self, feed: Feed, tables: Iterable[str]):
+    def __init__(self, feed: Feed, tables: Iterable[str], reliable: bool = True):
         super().__init__(feed.spark, feed.root, feed._frames)
+        if reliable and feed.spark.sparkContext.getCheckpointDir() is None:
+            from utxolake.session import shared_dir
+
+            feed.spark.sparkContext.setCheckpointDir(f"{shared_dir(feed.spark)}/rdd-checkpoints")
         self._distinct: dict[str, DataFrame] = {}
         accessors = {
             "feed_blocks": lambda: Feed.blocks(feed),
@@ -250,7 +259,8 @@ class MaterializedFeed(Feed):
             "feed_events": lambda: Feed.events(feed),
         }
         for name in tables:
-            self._distinct[name] = accessors[name]().persist()
+            df = accessors[name]()
+            self._distinct[name] = df.checkpoint(eager=True) if reliable else df.persist()
         if "chain_config" in self._frames or self.root is not None:
             self.__dict__["base_asset_id"] = feed.base_asset_id
 
