@@ -1,0 +1,18 @@
+"""Intermediate tables in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from utxolake.session import run_dir
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet under ``spark.checkpoint.dir`` and returns the table read back.
+
+    Later steps start from these files, so they neither recompute ``df`` nor depend on blocks that
+    a lost executor held.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
