@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from utxolake.llm import mixing, packing, toxicity, url_filter
+from utxolake.llm import mixing, packing, substring_dedup, suffix_array_dedup, toxicity, url_filter
 
 #: Sites whose pages may be used, and parts of them that may not.
 SITE_RULES = (
@@ -60,3 +60,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Places of all documents in training sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer)
+
+
+def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that stand in two places."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return substring_dedup.kept_digest(substring_dedup.remove_repeated_words(documents, 35))
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that stand in two places."""
+    return suffix_array_dedup.remove_repeated_bytes(_table(spark, folder, "documents"), 200).drop("kept")
