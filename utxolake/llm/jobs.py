@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from utxolake.llm import mixing, packing, substring_dedup, suffix_array_dedup, toxicity, url_filter
+from utxolake.llm import embedding_dedup, fingerprints, mixing, ngram_join, packing, substring_dedup, suffix_array_dedup, toxicity, url_filter
 
 #: Sites whose pages may be used, and parts of them that may not.
 SITE_RULES = (
@@ -41,13 +41,9 @@ def severity_model(spark: SparkSession, folder: str) -> toxicity.Severity:
 
 
 def document_severity(spark: SparkSession, folder: str) -> DataFrame:
-    """The expected severity of each document, and whether it is toxic.
-
-    Toxic text can hang on a single word, which leaves the model unsure; good text scores near 0. One chance in
-    ten is therefore enough.
-    """
+    """The expected severity of each document, and whether it is toxic."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.score(documents, severity_model(spark, folder), reject=2, certainty=0.1).drop("text")
+    return toxicity.score(documents, severity_model(spark, folder), reject=2).drop("text")
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +64,22 @@ def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
     return substring_dedup.kept_digest(substring_dedup.remove_repeated_words(documents, 35))
 
 
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their runs of three words."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return ngram_join.with_components(documents, 3, 90).drop("text")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how much they change when half of a text does."""
+    return fingerprints.edited_fingerprints(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that stand in two places."""
     return suffix_array_dedup.remove_repeated_bytes(_table(spark, folder, "documents"), 200).drop("kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, and the one of each group that is kept."""
+    return embedding_dedup.near_vectors(_table(spark, folder, "embeddings"), 0.9)

@@ -70,7 +70,7 @@ def runs(piece: Piece, windows: Windows, common: np.ndarray) -> list[np.ndarray]
     grams = sums.grams(windows.gram)
     bits = np.uint64(len(grams).bit_length())
     order = (grams >> np.uint64(2)) >> bits << bits | np.arange(len(grams), dtype=np.uint64)
-    order |= common[(grams >> np.uint64(64 - COMMON_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(63)
+    order |= common[first_bits(grams)].astype(np.uint64) << np.uint64(63)
     if windows.sampled > 1:
         order |= (grams % np.uint64(windows.sampled) != 0).astype(np.uint64) << np.uint64(62)
     lowest = lowest_in_window(order, windows.width - windows.gram + 1)
@@ -86,8 +86,8 @@ def runs(piece: Piece, windows: Windows, common: np.ndarray) -> list[np.ndarray]
     return [row, signed(grams[anchor]), signed(content), start[first] - piece.offsets[row], end[last + windows.width - 1] - start[first]]
 
 
-def common_grams(texts: DataFrame, windows: Windows) -> np.ndarray:
-    """A table by the first bits of a gram's hash: whether it is among the most common of the corpus.
+def common_grams(texts: DataFrame, grams_of: Callable[[Piece], np.ndarray]) -> np.ndarray:
+    """A packed table by the first bits of a gram's hash: whether it is among the most common of the corpus.
 
     Grams are counted where they occur three times or more in a few megabytes of text, which those in very many
     documents do. The number of them that comes to the driver is bounded.
@@ -96,20 +96,27 @@ def common_grams(texts: DataFrame, windows: Windows) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch.column(0)):
-                grams = Sums(_tokens(piece, windows.of_words)[0]).grams(windows.gram)
-                gram, count = np.unique(grams[grams % np.uint64(windows.sampled) == 0], return_counts=True)
+                gram, count = np.unique(grams_of(piece), return_counts=True)
                 often = count > 2
                 yield pa.RecordBatch.from_arrays([pa.array(signed(gram[often])), pa.array(count[often])], ["gram", "n"])
 
     totals = texts.select("text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     top = totals.where(F.col("n") >= COMMON_FROM).orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).collect()
     common = np.zeros(1 << COMMON_BITS, bool)
-    common[np.array([r["gram"] for r in top], np.int64).view(np.uint64) >> np.uint64(64 - COMMON_BITS)] = True
-    return common
+    common[first_bits(np.array([r["gram"] for r in top], np.int64).view(np.uint64))] = True
+    return np.packbits(common)
+
+
+def first_bits(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - COMMON_BITS)).astype(np.int64)
 
 
 def _all_runs(texts: DataFrame, windows: Windows) -> DataFrame:
-    common = np.packbits(common_grams(texts, windows))
+    def grams_of(piece: Piece) -> np.ndarray:
+        grams = Sums(_tokens(piece, windows.of_words)[0]).grams(windows.gram)
+        return grams[grams % np.uint64(windows.sampled) == 0]
+
+    common = common_grams(texts, grams_of)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(common).astype(bool)

@@ -99,14 +99,18 @@ def fit(labelled: DataFrame, grades: int, rows: int = FITTED_ROWS, rounds: int =
     return Severity(weights, cuts)
 
 
-def _telling(row: np.ndarray, feature: np.ndarray, grade: np.ndarray, errors: float = 12, least: int = 10) -> np.ndarray:
-    """Features in ``least`` documents or more, among which some grade's share is ``errors`` standard errors off."""
+def _telling(row: np.ndarray, feature: np.ndarray, grade: np.ndarray) -> np.ndarray:
+    """Features among whose documents some grade's share is clearly off: by 4 standard errors for a few hundred documents, up to 9 for thousands.
+
+    More documents bring more rare features, and with them more that are off by chance.
+    """
+    errors = min(9.0, len(grade) ** 0.25)
     seen = np.bincount(feature, minlength=FEATURES)
     tied = np.zeros(FEATURES, bool)
     for own in (grade == g for g in np.unique(grade)):
         off = np.bincount(feature, (own - own.mean())[row], FEATURES) / np.sqrt(np.maximum(seen, 1)) / max(own.std(), 1e-9)
         tied |= np.abs(off) > errors
-    return np.flatnonzero(tied & (seen >= least))
+    return np.flatnonzero(tied & (seen >= errors - 1))
 
 
 def _descend(row: np.ndarray, column: np.ndarray, grade: np.ndarray, width: int, grades: int, rounds: int):
@@ -126,20 +130,20 @@ def _descend(row: np.ndarray, column: np.ndarray, grade: np.ndarray, width: int,
 
 def score(documents: DataFrame, model: Severity, reject: int = 1, certainty: float = 0.5) -> DataFrame:
     """Adds ``severity``, the expected grade, and ``toxic``: whether a grade of ``reject`` or more has a
-    probability over ``certainty``.
+    probability over ``certainty`` and the text's own features speak for it.
 
-    A null or empty text has no features, so the thresholds alone decide. Columns of these names are replaced.
+    A null or empty text has no features, so it is not toxic and its severity is that of the thresholds alone. Columns of these names are replaced.
     """
     documents = documents.drop("severity", "toxic")
     wanted = model.weights != 0
 
     def severity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            above = [model.above(np.bincount(row, model.weights[feature], n))
-                     for n, row, feature in features(batch.column("text"), wanted)] or [np.zeros((0, len(model.thresholds)))]
-            above = np.concatenate(above)
+            sums = [np.bincount(row, model.weights[feature], n) for n, row, feature in features(batch.column("text"), wanted)]
+            sums = np.concatenate([*sums, np.zeros(0)])
+            above = model.above(sums)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(above.sum(axis=1)), pa.array(above[:, reject - 1] > certainty)], [*batch.schema.names, "severity", "toxic"])
+                [*batch.columns, pa.array(above.sum(axis=1)), pa.array((above[:, reject - 1] > certainty) & (sums > 0))], [*batch.schema.names, "severity", "toxic"])
 
     schema = StructType([*documents.schema, StructField("severity", DoubleType()), StructField("toxic", BooleanType())])
     return documents.mapInArrow(severity, schema)
