@@ -17,14 +17,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from utxolake.llm.components import components
 from utxolake.llm.passages import common_grams, first_bits, keyed
 from utxolake.llm.storage import stage
-from utxolake.llm.text import Piece, Sums, mixed, pieces, signed, words
+from utxolake.llm.text import Piece, Sums, mixed, pieces, rows_of, signed, words
+
+
+#: Classes of grams, by hash, whose counts bound an overlap.
+_CLASSES = 256
 
 
 def gram_sets(piece: Piece, n: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +54,15 @@ def gram_sets(piece: Piece, n: int, common: np.ndarray | None = None) -> tuple[n
     return gram[new], np.searchsorted(row[new], np.arange(len(size) + 1))
 
 
+def _class_counts(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each row's number of grams in every class; all ones where a number is too large to hold, which bounds nothing."""
+    keys = rows_of(offsets) * _CLASSES + (grams % np.uint64(_CLASSES)).astype(np.int64)
+    counts = np.bincount(keys, minlength=(len(offsets) - 1) * _CLASSES).reshape(-1, _CLASSES)
+    return np.where((counts > 65534).any(axis=1, keepdims=True), 65535, counts).astype(np.uint16)
+
+
 def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """``id, mark, size, set1, set2, head`` of each document with words; ``set1`` and ``set2`` name equal sets."""
+    """``id, mark, size, set1, set2, head, counts`` of each document with words; ``set1`` and ``set2`` name equal sets."""
     common = common_grams(texts, lambda piece: gram_sets(piece, n)[0])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,17 +75,17 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
                 if not len(rows):
                     continue
                 names = [np.add.reduceat(mixed(grams * np.uint64(k)), offsets[rows]) for k in (1, 0x9E3779B97F4A7C15)]
-                size = size[rows]
+                size, counts = size[rows], _class_counts(grams, offsets)[rows]
                 head = size - -(-percent * size // 100) + 1
                 ends = np.cumsum(head)
                 at = np.arange(ends[-1]) + np.repeat(offsets[rows] - ends + head, head)
                 heads = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(signed(grams[at])))
                 of = pa.array(rows + piece.first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(size.astype(np.int32)), *(pa.array(signed(x)) for x in names), heads],
-                    ["id", "mark", "size", "set1", "set2", "head"])
+                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(size.astype(np.int32)), *(pa.array(signed(x)) for x in names), heads, pa.array([c.tobytes() for c in counts], pa.binary())],
+                    ["id", "mark", "size", "set1", "set2", "head", "counts"])
 
-    return texts.mapInArrow(found, "id long, mark int, size int, set1 long, set2 long, head array<long>")
+    return texts.mapInArrow(found, "id long, mark int, size int, set1 long, set2 long, head array<long>, counts binary")
 
 
 def _may_link(percent: int) -> Column:
@@ -81,10 +94,18 @@ def _may_link(percent: int) -> Column:
     return (100 + percent) * room >= percent * (F.col("size") + F.col("other.size"))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+@F.pandas_udf(LongType())
+def _most_overlap(a: pd.Series, b: pd.Series) -> pd.Series:
+    """No two sets share more grams than this, given how many each has in every class."""
+    a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, _CLASSES) for x in (a, b))
+    return pd.Series(np.minimum(a, b).sum(axis=1, dtype=np.int64))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b: id, mark, size) that overlap enough, as edges ``high, low``.
 
-    Full rows of the matrix are only made for documents that are in a pair.
+    Full rows of the matrix are only made and multiplied out where the numbers of grams in each class leave room
+    for a link.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,14 +116,20 @@ def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFra
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(signed(grams)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), lists], ["id", "mark", "grams"])
 
+    def with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+        for c in ("a", "b"):
+            own = rows.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), F.col(column).alias(f"{c}_{column}"))
+            pairs = pairs.join(own, (F.col(f"{c}.id") == F.col("_id")) & (F.col(f"{c}.mark") == F.col("_mark"))).drop("_id", "_mark")
+        return pairs
+
+    def enough(overlap: Column) -> Column:
+        return 100 * overlap >= percent * (F.col("a.size") + F.col("b.size") - overlap)
+
+    pairs = stage(with_both(pairs, sets, "counts").where(enough(_most_overlap("a_counts", "b_counts"))).select("a", "b"), "open_pairs")
     wanted = pairs.select("a.id", "a.mark").union(pairs.select("b.id", "b.mark")).distinct()
-    rows = stage(texts.join(wanted, ["id", "mark"]).dropDuplicates(["id", "mark"]).select("id", "mark", "text").mapInArrow(found, "id long, mark int, grams array<long>"), "gram_rows")
-    side = lambda c: rows.select(F.struct("id", "mark").alias(f"{c}_key"), F.col("grams").alias(f"{c}_grams"))
-    key = lambda c: F.struct(F.col(f"{c}.id").alias("id"), F.col(f"{c}.mark").alias("mark"))
-    both = pairs.withColumns({"a_key": key("a"), "b_key": key("b")}).join(side("a"), "a_key").join(side("b"), "b_key")
-    overlap = F.size(F.array_intersect("a_grams", "b_grams"))
-    enough = 100 * overlap >= percent * (F.col("a.size") + F.col("b.size") - overlap)
-    return both.where(enough).select(F.col("a.id").alias("high"), F.col("b.id").alias("low"))
+    rows = stage(texts.join(wanted, ["id", "mark"]).select("id", "mark", "text").mapInArrow(found, "id long, mark int, grams array<long>"), "gram_rows")
+    linked = with_both(pairs, rows, "grams").where(enough(F.size(F.array_intersect("a_grams", "b_grams"))))
+    return linked.select(F.col("a.id").alias("high"), F.col("b.id").alias("low"))
 
 
 def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -114,14 +141,14 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     """
     texts = keyed(documents.where("doc_id is not null").select("doc_id", "text")).select("id", "mark", "text")
     sets = stage(_sets(texts, n, percent), "gram_sets")
-    alike = sets.groupBy("set1", "set2").agg(F.min(F.struct("id", "mark", "size", "head")).alias("first"))
-    heads = stage(alike.select("first.id", "first.mark", "first.size", F.posexplode("first.head").alias("at", "gram")), "heads")
+    alike = stage(sets.groupBy("set1", "set2").agg(F.min(F.struct("id", "mark", "size", "head")).alias("first")), "distinct_sets")
+    heads = alike.select("first.id", "first.mark", "first.size", F.posexplode("first.head").alias("at", "gram"))
     leaders = heads.groupBy("gram").agg(F.count("*").alias("rows"), F.min(F.struct("at", "size", "id", "mark")).alias("other"))
     columns = stage(heads.join(leaders.where("rows > 1").drop("rows"), "gram"), "columns")
     a, b = F.struct("id", "mark", "size").alias("a"), F.struct("other.id", "other.mark", "other.size").alias("b")
     apart = F.expr("id != other.id or mark != other.mark")
     led = stage(columns.where(apart & _may_link(percent)).select(a, b).distinct(), "pairs")
-    edges = stage(_linked(led, texts, n, percent), "links")
+    edges = stage(_linked(led, sets, texts, n, percent), "links")
 
     known = components(edges)
     placed = columns.join(known, columns["id"] == known["node"], "left").withColumn("component", F.coalesce("component", "id")).drop("node")
@@ -130,7 +157,7 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     outside = placed.join(of_leader, placed["other.id"] == of_leader["leader"], "left").where(F.col("component") != F.coalesce("main", "other.id"))
     rest = placed.select("gram", F.struct("at", "size", "id", "mark").alias("other"), F.col("component").alias("their"))
     left = outside.drop("other").join(rest, (outside["gram"] == rest["gram"]) & (F.col("component") != F.col("their")) & _may_link(percent))
-    more = _linked(stage(left.select(a, b).distinct(), "pairs"), texts, n, percent)
+    more = _linked(stage(left.select(a, b).distinct(), "pairs"), sets, texts, n, percent)
 
     groups = components(edges.union(more))
     names = alike.select("set1", "set2", F.col("first.id").alias("node"))
@@ -146,5 +173,6 @@ def with_components(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     documents = documents.drop("n_shingles", "component_id")
     links = link_documents(documents, n, percent).dropDuplicates(["id", "mark"]).select(
         F.col("id").alias("_id"), F.col("mark").alias("_mark"), "size", "component")
-    joined = documents.join(links, (documents["doc_id"] == F.col("_id")) & (F.hash("text", F.isnull("doc_id")) == F.col("_mark")), "left")
+    joined = documents.withColumn("_m", F.hash("text", F.isnull("doc_id"))).join(
+        links, (F.col("doc_id") == F.col("_id")) & (F.col("_m") == F.col("_mark")), "left")
     return joined.select(*documents.columns, F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
