@@ -29,6 +29,9 @@ from utxolake.llm.storage import stage
 from utxolake.llm.text import Piece, Sums, mixed, pieces, rows_of, signed, words
 
 
+#: Documents whose full rows are needed are marked in a table of this many bits, by hash, so that texts need no
+#: shuffle. Rows marked by mistake find no pair.
+_SLOTS = 1 << 23
 #: Classes of grams, by hash, whose counts bound an overlap.
 _CLASSES = 256
 
@@ -109,7 +112,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.unpackbits(chosen).astype(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(table[batch.column(3).to_numpy()]))
             for piece in pieces(batch.column(2)):
                 grams, offsets = gram_sets(piece, n)
                 of = pa.array(np.arange(piece.first, piece.end))
@@ -126,8 +131,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent
         return 100 * overlap >= percent * (F.col("a.size") + F.col("b.size") - overlap)
 
     pairs = stage(with_both(pairs, sets, "counts").where(enough(_most_overlap("a_counts", "b_counts"))).select("a", "b"), "open_pairs")
-    wanted = pairs.select("a.id", "a.mark").union(pairs.select("b.id", "b.mark")).distinct()
-    rows = stage(texts.join(wanted, ["id", "mark"]).select("id", "mark", "text").mapInArrow(found, "id long, mark int, grams array<long>"), "gram_rows")
+    slot = F.pmod(F.hash("id", "mark"), F.lit(_SLOTS)).alias("slot")
+    slots = pairs.select("a.id", "a.mark").union(pairs.select("b.id", "b.mark")).select(slot).distinct().toArrow().column("slot").to_numpy()
+    chosen = np.zeros(_SLOTS, bool)
+    chosen[slots] = True
+    chosen = np.packbits(chosen)
+    rows = stage(texts.select("id", "mark", "text", slot).mapInArrow(found, "id long, mark int, grams array<long>"), "gram_rows")
     linked = with_both(pairs, rows, "grams").where(enough(F.size(F.array_intersect("a_grams", "b_grams"))))
     return linked.select(F.col("a.id").alias("high"), F.col("b.id").alias("low"))
 
