@@ -58,6 +58,17 @@ def block_timestamp(header_time: str | Column = "header.time") -> Column:
     return seconds_to_timestamp(block_unix_time(header_time))
 
 
+def utc_day(seconds: Column) -> Column:
+    """The UTC date of Unix seconds, in any session time zone; null outside years 0001-9999."""
+    days = F.floor(seconds / 86400).cast("int")
+    return F.when(seconds.between(MIN_UNIX_SECONDS, MAX_UNIX_SECONDS), F.date_add(F.lit("1970-01-01").cast("date"), days))
+
+
+def utc_hour(seconds: Column) -> Column:
+    """The start of the UTC hour of Unix seconds, in any session time zone."""
+    return seconds_to_timestamp(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def seconds_to_timestamp(seconds: Column) -> Column:
     in_range = seconds.between(MIN_UNIX_SECONDS, MAX_UNIX_SECONDS)
     return F.when(in_range, F.timestamp_seconds(seconds))

@@ -38,6 +38,10 @@ ALL_FIELDS = list(dict.fromkeys([*HEX_FIELDS, *U64_FIELDS, *U32_FIELDS, *ENUM_FI
                                   FLAG_FIELD, TEXT_FIELD]))
 
 
+#: JSON integers beyond 64 bits are decimals; shorter ones with this scale were written with a fraction, like 7.0.
+_LARGE_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
+
+
 def parsed_records(wire: DataFrame) -> DataFrame:
     """wire_records with ``doc`` (the payload as VARIANT, null unless a JSON object),
     ``entity`` lower-cased, and for every checked field its JSON type (``_t_{field}``: null
@@ -66,8 +70,8 @@ def _parsed_number(name: str) -> Column:
     """A JSON integer or a digit string as decimal(21,0); JSON null as 0; otherwise null."""
     t = F.col(f"_t_{name}")
     text = F.col(f"_s_{name}")
-    is_int = t.isin(_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
-    is_digits = (t == "STRING") & text.rlike("^[0-9]+$") & (F.length(text) <= 20)
+    is_int = t.isin(_INTEGER_TYPES) | t.rlike(_LARGE_INTEGER)
+    is_digits = (t == "STRING") & text.rlike(r"^[0-9]+\z")
     return F.when(t == "VOID", F.lit(Decimal(0)).cast("decimal(21,0)")).when(
         is_int | is_digits, text.try_cast("decimal(21,0)"))
 
@@ -76,9 +80,9 @@ def _parsed_seconds(name: str) -> Column:
     """Unix seconds from a JSON integer, a digit string or a '0x' + 16-hex-digit TAI64 label."""
     t = F.col(f"_t_{name}")
     text = F.col(f"_s_{name}")
-    is_int = t.isin(_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
-    is_digits = (t == "STRING") & text.rlike("^[0-9]{1,19}$")
-    is_tai = (t == "STRING") & text.rlike("^0x[0-9a-fA-F]{16}$")
+    is_int = t.isin(_INTEGER_TYPES) | t.rlike(_LARGE_INTEGER)
+    is_digits = (t == "STRING") & text.rlike(r"^[0-9]+\z")
+    is_tai = (t == "STRING") & text.rlike(r"^0x[0-9a-fA-F]{16}\z")
     label = F.conv(F.substring(text, 3, 16), 16, 10).try_cast("decimal(20,0)")
     from_tai = (label - F.lit(Decimal(TAI64_UNIX_OFFSET))).try_cast("bigint")
     return F.when(is_int | is_digits, text.try_cast("bigint")).when(is_tai, from_tai)
@@ -108,7 +112,7 @@ def hex_check(name: str, width: int | None) -> Column:
     raw = F.when(is_string, _text(name))
     digits = F.regexp_replace(raw, "^0x", "")
     n = F.length(digits)
-    well_formed = raw.rlike("^(0x)?[0-9a-fA-F]*$")
+    well_formed = raw.rlike(r"^(0x)?[0-9a-fA-F]*\z")
     sized = (n == 2 * width) if width else (n % 2 == 0)
     ok = F.coalesce(well_formed & sized, F.lit(False))
     return F.struct(
@@ -331,7 +335,7 @@ fields AS (SELECT seq, name AS field, bits, json_type(payload, '$.' || name) AS
 nums AS (SELECT seq, field, bits,
                 CASE WHEN t = 'NULL' THEN CAST(0 AS HUGEINT)
                      WHEN t IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(s AS HUGEINT)
-                     WHEN t = 'VARCHAR' AND regexp_full_match(s, '[0-9]+') AND length(s) <= 20
+                     WHEN t = 'VARCHAR' AND regexp_full_match(s, '[0-9]+')
                        THEN TRY_CAST(s AS HUGEINT) END AS v
          FROM fields),
 checked AS (SELECT *, coalesce(v BETWEEN 0 AND CASE bits WHEN 64 THEN CAST('18446744073709551615' AS HUGEINT)

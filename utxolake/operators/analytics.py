@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from utxolake.functions import vocab
 from utxolake.functions.feed_sql import RECEIPT_TYPE_SQL, SCRIPT_RESULT_LABEL_SQL, day_sql, hex_sql, with_feed
-from utxolake.functions.exprs import block_timestamp, block_unix_time, hex_text, script_result_label, tx_type
+from utxolake.functions.exprs import block_unix_time, hex_text, script_result_label, tx_type, utc_day, utc_hour
 from utxolake.operators.lookups import check_range
 from utxolake.operators.normalize import receipt_type
 from utxolake.sources.feed import Feed
@@ -68,7 +68,7 @@ def top_contracts_by_calls(feed: Feed, k: int = 10) -> DataFrame:
 
 def _block_days(feed: Feed) -> DataFrame:
     return feed.blocks(["header"]).select(
-        F.col("height").alias("block_height"), F.to_date(block_timestamp("header.time")).alias("day"))
+        F.col("height").alias("block_height"), utc_day(block_unix_time("header.time")).alias("day"))
 
 
 def bridge_message_flow_daily(feed: Feed) -> DataFrame:
@@ -83,7 +83,7 @@ def bridge_message_flow_daily(feed: Feed) -> DataFrame:
 
 def producer_block_counts(feed: Feed) -> DataFrame:
     blocks = feed.blocks(["producer", "header"]).select(
-        F.col("height").alias("block_height"), "producer", F.to_date(block_timestamp("header.time")).alias("day"))
+        F.col("height").alias("block_height"), "producer", utc_day(block_unix_time("header.time")).alias("day"))
     txs = feed.paired([]).groupBy("block_height").agg(F.count(F.lit(1)).alias("txs"))
     b = blocks.join(txs, "block_height", "left")
     agg = b.groupBy("producer", "day").agg(
@@ -97,7 +97,7 @@ def producer_block_counts(feed: Feed) -> DataFrame:
 
 def transaction_status_hourly(feed: Feed) -> DataFrame:
     hours = feed.blocks(["header"]).select(
-        F.col("height").alias("block_height"), F.date_trunc("hour", block_timestamp("header.time")).alias("hour"))
+        F.col("height").alias("block_height"), utc_hour(block_unix_time("header.time")).alias("hour"))
     txs = feed.paired(["kind"], ["tx_id", "status"]).join(hours, "block_height", "inner")
     agg = txs.groupBy("hour", tx_type("kind").alias("type")).agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -148,7 +148,7 @@ def block_interval_stats(feed: Feed) -> DataFrame:
     it partitions like any join.
     """
     t = feed.blocks(["header"]).select("height", block_unix_time("header.time").alias("t"),
-                                        F.to_date(block_timestamp("header.time")).alias("day"))
+                                        utc_day(block_unix_time("header.time")).alias("day"))
     prev = t.select((F.col("height") + 1).alias("height"), F.col("t").alias("t_prev"))
     iv = t.join(prev, "height", "inner").select("day", (F.col("t") - F.col("t_prev")).alias("secs"))
     return iv.groupBy("day").agg(

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from utxolake.functions.exprs import utc_day
 from utxolake.operators.batching import (
     DEFAULT_BATCH_SIZE,
     DEFAULT_MAX_BYTES,
@@ -64,7 +65,7 @@ def backfill_export_range(
             ranges = [(r["range_start"], r["range_end"]) for r in parts.collect()]
             if not ranges:
                 break
-            written = write_lake_ranges(f, ranges_of_heights(heights, parts), ranges, lake_root, network)
+            written = write_lake_ranges(f, ranges_of_heights(heights, parts), ranges, lake_root, network, write_empty=True)
             oversized = _oversized_ranges(spark, lake_root, written, max_bytes)
             splittable = _halve_ranges(heights, oversized)
             keep = [m for m in written if (m["start_height"], m["end_height"]) not in splittable["done"]]
@@ -143,7 +144,7 @@ def write_range_files(
         )
         ranges = [(r["range_start"], r["range_end"]) for r in
                   height_ranges.select("range_start", "range_end").distinct().collect()]
-        manifest = write_lake_ranges(f, height_ranges, ranges, lake_root, network, pad=True, local=local)
+        manifest = write_lake_ranges(f, height_ranges, ranges, lake_root, network, pad=True, local=local, write_empty=True)
     finally:
         f.release()
     out = manifest_frame(spark, manifest)
@@ -165,14 +166,14 @@ def hourly_partitioned_export(feed: Feed, out_root: str) -> DataFrame:
     spark = feed.spark
     for table, df in lake_rows(feed).items():
         t = F.col("time") if table == "blocks" else F.col("blockTime")
-        ts = F.timestamp_seconds(t)
+        day = utc_day(t)
         order = [c for c in df.columns if c.startswith("_")]
         out = df.drop(*order).select(
-            "*", F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"),
-            F.hour(ts).alias("hour"))
+            "*", F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"),
+            F.pmod(F.floor(t / 3600), F.lit(24)).cast("int").alias("hour"))
         schema = lake_schema(df, table)
         (
-            out.repartition("year", "month", "day", "hour")
+            out.hint("rebalance", "year", "month", "day", "hour")
             .write.format(AVRO).option("avroSchema", avro_schema(schema, table))
             .option("compression", "deflate").option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "month", "day", "hour")

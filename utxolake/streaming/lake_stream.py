@@ -32,6 +32,8 @@ from utxolake.streaming.admission import stage_stream
 MARKER = "metadata/latest_block_height.txt"
 BATCH_SIZE = "metadata/batch_size.txt"
 ANCHOR = "metadata/window_anchor.txt"
+#: Windows written by one job; a stop loses no more than these.
+PUBLISHED_TOGETHER = 32
 CHILD_TABLES = {"feed_transactions": "block_height", "feed_statuses": "block_height", "feed_receipts": "block_height"}
 
 
@@ -53,6 +55,8 @@ class LakeStream:
         self.network = network
         self.max_windows = max_windows
         self.trigger = trigger or {"availableNow": True}
+        if "availableNow" not in self.trigger:
+            raise ValueError("the export runs to the end of the landed feed; start it again to follow the feed")
         self.max_files = max_files_per_trigger
         self.work = f"{self.root}/_stream"
         self.manifest: list[dict] = []
@@ -79,11 +83,6 @@ class LakeStream:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).where(F.col("window") >= from_window)
 
-    def _stage_blocks(self, batch: DataFrame, batch_id: int) -> None:
-        w = F.floor((F.col("height") - F.lit(self.anchor) - 1) / self.n).cast("bigint")
-        batch.where(F.col("height") > self.anchor).withColumn("window", w) \
-            .write.mode("append").partitionBy("window").parquet(f"{self.work}/staged/feed_blocks")
-
     # ----------------------------------------------------------------- publishing
     def next_window(self) -> int:
         return (self.marker - self.anchor) // self.n
@@ -104,10 +103,11 @@ class LakeStream:
             k += 1
         return ready
 
-    def publish_ready(self) -> None:
-        ready = self.ready_windows()
+    def publish_ready(self) -> bool:
+        """Publishes the next few full windows and moves the marker; tells whether there were any."""
+        ready = self.ready_windows()[:PUBLISHED_TOGETHER]
         if not ready:
-            return
+            return False
         lo, hi = ready[0], ready[-1]
 
         def cut(table: str) -> DataFrame:
@@ -129,28 +129,18 @@ class LakeStream:
             write_text(self.spark, f"{self.root}/{MARKER}", str(end))
             self.marker = end
         self.published += len(ready)
-
-    def _on_blocks(self, batch: DataFrame, batch_id: int) -> None:
-        self._stage_blocks(batch, batch_id)
-        self.publish_ready()
+        return True
 
     # ----------------------------------------------------------------- run
     def run(self) -> DataFrame:
-        for table, height_col in CHILD_TABLES.items():
-            q = stage_stream(self.spark, self.feed_root, table, f"{self.work}/staged/{table}",
-                             f"{self.work}/checkpoints/{table}", self.anchor, self.n, height_col,
-                             self.trigger, self.max_files)
-            if "availableNow" in self.trigger:
-                q.awaitTermination()
-        self.publish_ready()
-        blocks = read_stream(self.spark, self.feed_root, "feed_blocks", self.max_files).where(
-            F.col("height") > self.anchor)
-        q = (
-            blocks.writeStream.foreachBatch(self._on_blocks)
-            .option("checkpointLocation", f"{self.work}/checkpoints/feed_blocks")
-            .trigger(**self.trigger).start()
-        )
-        q.awaitTermination()
+        """Blocks are staged before their transactions, statuses and receipts. What lands meanwhile can only
+        add to the rows of a staged block, so no window is published without them."""
+        for table, height_col in {"feed_blocks": "height", **CHILD_TABLES}.items():
+            stage_stream(self.spark, self.feed_root, table, f"{self.work}/staged/{table}",
+                         f"{self.work}/checkpoints/{table}", self.anchor, self.n, height_col,
+                         self.trigger, self.max_files).awaitTermination()
+        while self.publish_ready():
+            pass
         return manifest_frame(self.spark, self.manifest)
 
 

@@ -67,6 +67,8 @@ class ModelStream:
         self.tables = tables
         self.sources = sources
         self.trigger = trigger or {"availableNow": True}
+        if "availableNow" not in self.trigger:
+            raise ValueError("the upserts run to the end of the landed feed; start them again to follow the feed")
         self.key_buckets = key_buckets
         _ensure_checkpoint_dir(spark)
 
@@ -102,15 +104,15 @@ class ModelStream:
 
     # ----------------------------------------------------------------- refresh
     def _heights_stream(self) -> DataFrame:
+        """Height buckets of the staged rows: what has not been staged is not marked as handled."""
         parts = [
-            read_stream(self.spark, self.feed_root, t).select(F.col(STREAMED[t]).alias("block_height"))
+            self.spark.readStream.schema(FEED_SCHEMAS[t] + ", hb bigint").parquet(f"{self.root}/_staged/{t}").select("hb")
             for t in self.sources
         ]
         return reduce(DataFrame.unionByName, parts)
 
     def refresh(self, batch: DataFrame, batch_id: int) -> None:
-        buckets = [r["hb"] for r in batch.select(
-            F.floor(F.col("block_height") / HEIGHT_BUCKET).cast("bigint").alias("hb")).distinct().collect()]
+        buckets = [r["hb"] for r in batch.distinct().collect()]
         if buckets:
             self.refresh_buckets(sorted(buckets))
 
