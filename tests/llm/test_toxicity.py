@@ -31,3 +31,11 @@ def test_odd_rows(spark, documents):
     got = toxicity.score(documents([(1, None), (1, None), (None, ""), (4, "x " * 300_000)]), model).collect()
     assert len(got) == 4 and not any(r["toxic"] for r in got)
     assert toxicity.score(documents([]), model).count() == 0
+
+
+def test_labels_are_drawn_for_each_grade(spark):
+    labels = spark.createDataFrame([(k % 90, k % 90 % 2) for k in range(180)] + [(None, 0), (5, None)], "doc_id long, grade int")
+    got = [tuple(r) for r in toxicity.chosen_labels(labels, 3, rows=20).collect()]
+    assert len(got) == len(set(got)) == 40 and sum(g for _, g in got) == 20
+    assert all(k % 2 == g for k, g in got)
+    assert sorted(got) == sorted(tuple(r) for r in toxicity.chosen_labels(labels.repartition(5), 3, rows=20).collect())

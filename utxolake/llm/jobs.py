@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from utxolake.llm import embedding_dedup, fingerprints, mixing, ngram_join, packing, substring_dedup, suffix_array_dedup, toxicity, url_filter
+from utxolake.llm.storage import stage
 
 #: Sites whose pages may be used, and parts of them that may not.
 SITE_RULES = (
@@ -34,10 +35,15 @@ def judge_page_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, folder: str) -> toxicity.Severity:
-    """Fitted on the labels, in three grades: 0 good text, 1 poor text, 2 toxic text."""
+    """Fitted on the labels, in three grades: 0 good text, 1 poor text, 2 toxic text.
+
+    The labels are drawn first, so that only the texts that the model is fitted on leave their place.
+    """
     grade = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).otherwise(0)
     labels = _table(spark, folder, "labels").where("toxic is not null and quality is not null").select("doc_id", grade.alias("grade"))
-    return toxicity.fit(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"), 3)
+    chosen = stage(toxicity.chosen_labels(labels, 3), "chosen_labels")
+    texts = _table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return toxicity.fit(stage(texts, "labelled_texts"), 3)
 
 
 def document_severity(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ that a long document is not judged by the sum of many small errors.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -67,6 +68,13 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tupl
         yield piece.end - piece.first, both // FEATURES, both % FEATURES
 
 
+def chosen_labels(labels: DataFrame, grades: int, rows: int = FITTED_ROWS) -> DataFrame:
+    """At most ``rows`` of ``doc_id, grade`` for each grade, by a hash of ``doc_id``: few enough to send to all tasks."""
+    known = labels.where("doc_id is not null").select("doc_id", "grade").distinct()
+    by_grade = [known.where(F.col("grade") == grade).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for grade in range(grades)]
+    return reduce(DataFrame.union, by_grade)
+
+
 def fit(labelled: DataFrame, grades: int, rows: int = FITTED_ROWS, rounds: int = 600) -> Severity:
     """Fits ``text`` to ``grade`` (0 to ``grades`` - 1) on at most ``rows`` documents of each grade, chosen by hash.
 
