@@ -26,3 +26,14 @@ def test_odd_documents(spark, documents, data_dir):
     for _, step in corpus_pipeline.STAGES:
         odd, empty = (corpus_pipeline.stage(step(spark, d, folder), "test") for d in (odd, empty))
         assert empty.count() == 0
+
+
+def test_one_row_of_each_group_stays(spark, documents, data_dir):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (2, text("c")), (2, text("c") + " end"), (None, text("c")),
+            (3, text("d")), (3, text("e")), (5, text("f")), (4, text("f")), (6, None), (6, None), (7, "")]
+    docs = documents(rows)
+    for _, step in corpus_pipeline.STAGES[1:3]:
+        docs = corpus_pipeline.stage(step(spark, docs, data_dir), "test")
+        got = sorted((r["doc_id"] or 0, (r["text"] or "-")[0]) for r in docs.collect())
+        assert got == [(0, "b"), (1, "a"), (2, "c"), (3, "d"), (3, "e"), (4, "f"), (6, "-"), (7, "-")]
