@@ -35,8 +35,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 35 words or more that stand in several places out of the texts."""
-    cut = substring_dedup.remove_repeated_words(docs, 35)
+    """Cuts passages of 35 words or more out of the texts where they also stand earlier; the first copy stays."""
+    cut = substring_dedup.remove_repeated_words(docs, 35, keep_first=True)
     return cut.where("n_removed < n_words or n_words = 0").drop("n_words", "n_removed").withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -37,3 +37,12 @@ def test_one_row_of_each_group_stays(spark, documents, data_dir):
         docs = corpus_pipeline.stage(step(spark, docs, data_dir), "test")
         got = sorted((r["doc_id"] or 0, (r["text"] or "-")[0]) for r in docs.collect())
         assert got == [(0, "b"), (1, "a"), (2, "c"), (3, "d"), (3, "e"), (4, "f"), (6, "-"), (7, "-")]
+
+
+def test_a_passage_of_several_documents_stays_once(spark, documents, data_dir):
+    text = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    rows = [(2, text("a", 50)), (1, f"{text('b', 90)} {text('a', 50)} {text('c', 90)}"), (3, f"{text('d', 40)} {text('c', 90)}")]
+    docs = documents(rows)
+    for _, step in corpus_pipeline.STAGES[1:3]:
+        docs = corpus_pipeline.stage(step(spark, docs, data_dir), "test")
+    assert sorted((r["doc_id"], r["text"]) for r in docs.collect()) == [(1, rows[1][1]), (3, text("d", 40))]

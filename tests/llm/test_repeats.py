@@ -49,6 +49,29 @@ def test_words(spark, documents, monkeypatch, letters, width, common):
     assert table.where("n_removed = 0 and source = 'web' and count = 7").join(documents(list(enumerate(texts))), ["doc_id", "text"]).count() > 0
 
 
+def covered_again(tokens, width):
+    """Which tokens of each sequence lie in a window that also starts earlier."""
+    seen, out = set(), []
+    for t in tokens:
+        hit = [False] * len(t)
+        for k in range(len(t) - width + 1):
+            window = tuple(t[k : k + width])
+            if window in seen:
+                hit[k : k + width] = [True] * width
+            seen.add(window)
+        out.append(hit)
+    return out
+
+
+@pytest.mark.parametrize(("letters", "width"), [("abcdefgh", 6), ("ab", 9)])
+def test_first_copy_of_words_stays(spark, documents, letters, width):
+    texts = corpus(random.Random(width), letters)
+    tokens = [(t or "").split() for t in texts]
+    want = [(k, [w for w, x in zip(t, h) if not x]) for k, (t, h) in enumerate(zip(tokens, covered_again(tokens, width)))]
+    got = remove_repeated_words(documents(list(enumerate(texts))), width, keep_first=True).collect()
+    assert sorted((r["doc_id"], (r["text"] or "").split()) for r in got) == want
+
+
 @pytest.mark.parametrize(("letters", "width"), [("abcdefgh", 25), ("ab", 40), ("aé", 120)])
 def test_bytes(spark, documents, letters, width):
     texts = corpus(random.Random(width), letters)

@@ -130,8 +130,8 @@ def _all_runs(texts: DataFrame, windows: Windows) -> DataFrame:
     return texts.mapInArrow(found, "id long, mark int, anchor long, content long, start long, size long")
 
 
-def _compared(passages: DataFrame, compare: Compare) -> DataFrame:
-    """Hands the passages of each anchor to ``compare``, some anchors at a time."""
+def _compared(passages: DataFrame, compare: Compare, keep_first: bool) -> DataFrame:
+    """Hands the passages of each anchor to ``compare``, some anchors at a time; with ``keep_first`` in order of their places."""
 
     def solve(rows: list[tuple]) -> pa.RecordBatch:
         groups: list[list[tuple]] = []
@@ -140,7 +140,7 @@ def _compared(passages: DataFrame, compare: Compare) -> DataFrame:
                 groups.append([])
             groups[-1].append(row)
         spans = compare([[r[5] for r in group] for group in groups])
-        out = [(r[1], r[2], r[3] + a, r[3] + b) for group, found in zip(groups, spans) for r, own in zip(group, found) if r[4] == 1 for a, b in own]
+        out = [(r[1], r[2], r[3] + a, r[3] + b) for group, found in zip(groups, spans) for r, own in zip(group, found) if keep_first or r[4] == 1 for a, b in own]
         columns = zip(*out) if out else [[]] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64()))], ["id", "mark", "start", "end"])
 
@@ -157,7 +157,8 @@ def _compared(passages: DataFrame, compare: Compare) -> DataFrame:
         if held:
             yield solve(held)
 
-    return passages.repartition("anchor").sortWithinPartitions("anchor", "content").select(
+    order = ["id", "mark", "start"] if keep_first else ["content"]
+    return passages.repartition("anchor").sortWithinPartitions("anchor", *order).select(
         "anchor", "id", "mark", "start", "copies", "passage").mapInArrow(solved, "id long, mark int, start long, end long")
 
 
@@ -166,23 +167,28 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "mark": F.hash("text", F.isnull("doc_id"))})
 
 
-def repeated_spans(documents: DataFrame, windows: Windows, compare: Compare) -> DataFrame:
+def repeated_spans(documents: DataFrame, windows: Windows, compare: Compare, keep_first: bool = False) -> DataFrame:
     """``id, mark, spans``: byte ranges, as ``keyed`` names documents, covered by windows that also stand elsewhere.
 
-    Ranges may overlap. Documents without any have no row.
+    Ranges may overlap. Documents without any have no row. With ``keep_first`` only windows count that also stand
+    earlier, in a lower ``id`` or before in the same text; ``compare`` then gets passages in this order and has to do the same.
     """
     texts = keyed(documents.select("doc_id", "text")).select("id", "mark", "text")
     found = stage(_all_runs(texts, windows), "runs")
     anchor = Window.partitionBy("anchor")
-    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("copies")).select(
+    place = F.struct("id", "mark", "start")
+    totals = [F.count("*").alias("copies"), *([F.min(place).alias("first")] if keep_first else [])]
+    contents = found.groupBy("anchor", "content").agg(*totals).select(
         "*", F.count("*").over(anchor).alias("kinds"), F.min("copies").over(anchor).alias("fewest"))
-    contents = contents.where("copies > 1 or kinds > 1").select("anchor", "content", "copies", F.expr("kinds > 1 and fewest = 1").alias("open"))
+    is_open = F.expr("kinds > 1" if keep_first else "kinds > 1 and fewest = 1").alias("open")
+    contents = contents.where("copies > 1 or kinds > 1").select("anchor", "content", "copies", is_open, *(["first"] if keep_first else []))
     shared = stage(found.join(contents, ["anchor", "content"]), "shared_runs")
     one = shared.where("open").groupBy("anchor", "content").agg(F.min(F.struct("id", "mark", "start", "size", "copies")).alias("at")).select("anchor", "content", "at.*")
     bodies = texts.select("id", "mark", F.col("text").cast("binary").alias("body"))
     passages = one.join(bodies, ["id", "mark"]).withColumn("passage", F.expr("substring(body, cast(start + 1 as int), cast(size as int))"))
-    whole = shared.where("copies > 1").select("id", "mark", "start", (F.col("start") + F.col("size")).alias("end"))
-    return whole.union(_compared(passages, compare)).groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    again = shared.where(place != F.col("first")) if keep_first else shared.where("copies > 1")
+    whole = again.select("id", "mark", "start", (F.col("start") + F.col("size")).alias("end"))
+    return whole.union(_compared(passages, compare, keep_first)).groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def merged(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

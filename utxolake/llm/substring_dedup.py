@@ -29,11 +29,15 @@ class SuffixAutomaton:
         self.moves: list[dict] = [{}]
         self.links, self.lengths, self.seen = [-1], [0], [0]
         for sequence in sequences:
-            last = 0
-            for token in sequence:
-                last = self._add(last, token)
+            self.put(sequence)
         self._count()
 
+    def put(self, sequence: Sequence) -> None:
+        """Adds a sequence for ``known_endings``; ``repeated_endings`` tells only of those given at the start."""
+        last = 0
+        for token in sequence:
+            last = self._add(last, token)
+
     def _add(self, last: int, token: object) -> int:
         moves, links, lengths = self.moves, self.links, self.lengths
         following = moves[last].get(token)
@@ -90,36 +94,52 @@ class SuffixAutomaton:
             state = self.moves[state][token]
             yield self.repeated[state]
 
+    def known_endings(self, sequence: Sequence) -> Iterator[int]:
+        """For any sequence: the length of the longest ending, at each token, that stands in a sequence put in."""
+        state = length = 0
+        for token in sequence:
+            while state and token not in self.moves[state]:
+                state = self.links[state]
+                length = self.lengths[state]
+            if token in self.moves[state]:
+                state, length = self.moves[state][token], length + 1
+            yield length
+
+
+def shared_words(width: int, keep_first: bool = False):
+    """Compares the passages of each anchor: byte ranges of ``width`` words or more that occur twice among them.
 
-def shared_words(width: int):
-    """Compares the passages of each anchor: byte ranges of ``width`` words or more that occur twice among them."""
+    With ``keep_first``, those that occur in an earlier passage.
+    """
 
     def compare(groups: list[list[bytes]]) -> list[list[list[tuple[int, int]]]]:
-        return [_shared(passages, width) for passages in groups]
+        return [_shared(passages, width, keep_first) for passages in groups]
 
     return compare
 
 
-def _shared(passages: list[bytes], width: int) -> list[list[tuple[int, int]]]:
+def _shared(passages: list[bytes], width: int, keep_first: bool) -> list[list[tuple[int, int]]]:
     tokens = [p.split() for p in passages]
-    automaton = SuffixAutomaton(tokens)
+    automaton = SuffixAutomaton([] if keep_first else tokens)
     found = []
     for passage, own in zip(passages, tokens):
         spans: list[list[int]] = []
-        for k, length in enumerate(automaton.repeated_endings(own)):
+        for k, length in enumerate(automaton.known_endings(own) if keep_first else automaton.repeated_endings(own)):
             if length >= width:
                 if spans and k - length < spans[-1][1]:
                     spans[-1] = [min(spans[-1][0], k - length + 1), k + 1]
                 else:
                     spans.append([k - length + 1, k + 1])
+        if keep_first:
+            automaton.put(own)
         places = [m.span() for m in _WORD.finditer(passage)] if spans else []
         found.append([(places[a][0], places[b - 1][1]) for a, b in spans])
     return found
 
 
-def repeated_words(documents: DataFrame, width: int) -> DataFrame:
-    """Byte ranges of words in runs of ``width`` or more words that also start elsewhere in the corpus."""
-    return repeated_spans(documents, Windows(width, max(1, min(8, width // 3)), True), shared_words(width))
+def repeated_words(documents: DataFrame, width: int, keep_first: bool = False) -> DataFrame:
+    """Byte ranges of words in runs of ``width`` or more words that also start elsewhere in the corpus, or earlier with ``keep_first``."""
+    return repeated_spans(documents, Windows(width, max(1, min(8, width // 3)), True), shared_words(width, keep_first), keep_first)
 
 
 def _kept_words(text: bytes, spans: np.ndarray | None) -> tuple[list[bytes], int]:
@@ -138,12 +158,14 @@ def _kept_words(text: bytes, spans: np.ndarray | None) -> tuple[list[bytes], int
     return kept + rest, total + len(rest)
 
 
-def remove_repeated_words(documents: DataFrame, width: int = 35) -> DataFrame:
+def remove_repeated_words(documents: DataFrame, width: int = 35, keep_first: bool = False) -> DataFrame:
     """Takes out of ``text`` every word covered by ``width`` words that also start anywhere else.
 
-    All copies go, also within one document. The words that stay are joined by single spaces where something
+    All copies go, also within one document; with ``keep_first`` the one with the lowest ``doc_id``, and there the first,
+    stays. A missing ``doc_id`` counts as 0. The words that stay are joined by single spaces where something
     was removed; other texts, null ones included, stay as they are. Adds ``n_words`` and ``n_removed``, in place of columns
-    of these names. Rows with equal ``doc_id`` and text are copies of each other.
+    of these names. Rows with equal ``doc_id`` and text are copies of each other,
+    but have no order: with ``keep_first`` they keep the same words.
     """
     documents = documents.drop("n_words", "n_removed")
     place = documents.columns.index("text")
@@ -161,7 +183,7 @@ def remove_repeated_words(documents: DataFrame, width: int = 35) -> DataFrame:
                 [*columns, *(pa.array([c[k] for c in counts], pa.int64()) for k in (0, 1))], [*batch.schema.names[:-1], "n_words", "n_removed"])
 
     out = documents.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return with_spans(documents, repeated_words(documents, width)).mapInArrow(clean, out)
+    return with_spans(documents, repeated_words(documents, width, keep_first)).mapInArrow(clean, out)
 
 
 def kept_digest(texts: DataFrame) -> DataFrame:
