@@ -1,4 +1,4 @@
-"""Links between vectors against the full product, and recall on clustered vectors."""
+"""Links between vectors against the full product, with one cell and with many."""
 
 import numpy as np
 import pytest
@@ -19,7 +19,7 @@ def close_groups(rng, rows, size=32):
     return out.astype(np.float32).astype(np.float64)
 
 
-@pytest.mark.parametrize("cells", [Cells(), Cells(fitted=150, rows=100, near=6, block=40)])
+@pytest.mark.parametrize("cells", [Cells(), Cells(fitted=150, rows=100, block=40), Cells(rows=15)])
 def test_against_the_full_product(spark, cells):
     vectors = close_groups(np.random.default_rng(2), 600)
     vectors[:40] = vectors[40]
@@ -27,11 +27,9 @@ def test_against_the_full_product(spark, cells):
     near = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
     ids = np.random.default_rng(3).permutation(5000)[: len(vectors)].tolist()
     got = {r["vec_id"]: r for r in near_vectors(table(spark, list(zip(ids, vectors))), 0.9, cells).collect()}
-    assert all(got[k]["n_links"] <= n for k, n in zip(ids, near.sum(axis=1)))
-    assert sum(r["n_links"] for r in got.values()) >= (1 if cells == Cells() else 0.98) * near.sum() > 1000
-    if cells == Cells():
-        own = reach(ids, [(ids[a], ids[b]) for a, b in np.argwhere(near)])
-        assert {k: r["component_id"] for k, r in got.items()} == own
+    assert {k: r["n_links"] for k, r in got.items()} == dict(zip(ids, near.sum(axis=1).tolist())) and near.sum() > 1000
+    own = reach(ids, [(ids[a], ids[b]) for a, b in np.argwhere(near)])
+    assert {k: r["component_id"] for k, r in got.items()} == own
     assert all(r["kept"] == (k == r["component_id"]) for k, r in got.items())
 
 

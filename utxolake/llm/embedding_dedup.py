@@ -1,8 +1,9 @@
 """Groups vectors that point in nearly the same direction and keeps one of each group.
 
-Spherical k-means, fitted on a bounded sample, cuts the sphere into cells. Each vector is put into its
-nearest few cells, so that close vectors on two sides of a border still meet. Cells are compared as products of
-blocks of bounded size; a block pair returns a row for each vector: how many vectors it is close to, and one link to its local
+Spherical k-means, fitted on a bounded sample, cuts the sphere into cells. Each vector is at home in the cell of its
+nearest centre and visits every later cell that a vector close to it can be at home in, so no link is missed. How many
+these are depends on the vectors: few where they lie in tight groups, up to all where they point everywhere, and then
+the work grows with the square of their number. Cells are compared as products of blocks of bounded size; a block pair returns a row for each vector: how many vectors it is close to, and one link to its local
 group. Equal vectors are one row with a number of copies.
 """
 
@@ -25,16 +26,15 @@ _UNNAMED = 1 << 62
 
 
 class Cells(NamedTuple):
-    """``fitted`` vectors at most set the centres, one for ``rows`` vectors up to ``most``; each vector goes to the ``near`` nearest.
+    """``fitted`` vectors at most set the centres, one for ``rows`` vectors up to ``most``.
 
     ``block`` is the number of vectors on either side of a product.
     """
 
     fitted: int = 20_000
-    rows: int = 1000
+    rows: int = 8000
     most: int = 4096
-    near: int = 4
-    block: int = 2000
+    block: int = 8000
 
 
 def centres(sample: np.ndarray, number: int, rounds: int = 12) -> np.ndarray:
@@ -62,8 +62,23 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _in_cells(distinct: DataFrame, cells: Cells) -> DataFrame:
-    """Adds ``cells``: the nearest centres. Vectors of another length than most have one cell for their length."""
+def _cells_to_meet(vectors: np.ndarray, found: np.ndarray, threshold: float) -> list[list[int]]:
+    """Each vector's home, the cell of its nearest centre, and then the later cells in which a partner can be at home.
+
+    Let x have its home at centre h and a partner y at c. Then y(h - c) <= 0, so x(h - c) <= (x - y)(h - c), which is at most
+    |x - y| |h - c|, and |x - y| is at most the root of 2 - 2 ``threshold``.
+    """
+    close = vectors @ found.T
+    home = close.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * found[home] @ found.T, 0))
+    slack = 1e-6  # for rounding
+    visited = close.max(axis=1, keepdims=True) - close <= np.sqrt(max(2 - 2 * threshold, 0)) * apart + slack
+    visited &= np.arange(len(found)) > home[:, None]
+    return [[h, *np.flatnonzero(v).tolist()] for h, v in zip(home.tolist(), visited)]
+
+
+def _in_cells(distinct: DataFrame, cells: Cells, threshold: float) -> DataFrame:
+    """Adds ``cells``: the home first. Vectors of another length than most have one cell for their length."""
     lengths = distinct.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     length, rows = lengths[0] if lengths else (1, 0)
     sample = distinct.where(F.size("vector") == length).orderBy("key1", "key2").limit(cells.fitted).select("vector").toArrow()
@@ -78,9 +93,7 @@ def _in_cells(distinct: DataFrame, cells: Cells) -> DataFrame:
             usual = np.flatnonzero(sizes == length)
             for part in np.array_split(usual, len(usual) // 1000 + 1):
                 if len(part):
-                    close = _matrix(vectors.take(pa.array(part))) @ found.T
-                    best = np.argpartition(-close, min(cells.near, number) - 1, axis=1)[:, : cells.near]
-                    for k, own in zip(part.tolist(), np.sort(best, axis=1).tolist()):
+                    for k, own in zip(part.tolist(), _cells_to_meet(_matrix(vectors.take(pa.array(part))), found, threshold)):
                         out[k] = own
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
 
@@ -104,32 +117,33 @@ def _local_groups(near: np.ndarray, same: bool) -> np.ndarray:
     return group
 
 
+def _summed(near: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """``near @ copies``, some rows at a time, as numbers take more room than flags."""
+    return np.concatenate([near[at : at + 500] @ copies for at in range(0, max(len(near), 1), 500)])
+
+
 def _block_product(threshold: float):
     schema = ["key1", "key2", "node", "links", "root"]
 
     def product(key: tuple, table: pa.Table) -> pa.Table:
-        cell, first, second = (k.as_py() for k in key)
+        _, first, second = (k.as_py() for k in key)
         table = table.combine_chunks()
         column = lambda name: table.column(name).chunk(0) if table.num_rows else table.column(name)
         block = column("block").to_numpy()
         vectors, copies = _matrix(column("vector")), column("copies").to_numpy()
         left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
-        lists = column("cells")
-        owner, others = np.repeat(np.arange(len(block)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
-        owner, others = owner[others < cell], others[others < cell]
-        before, place = np.unique(others, return_inverse=True)
-        met = np.zeros((len(block), len(before)), np.float32)  # cells that come first; two that share one are compared there
-        met[owner, place] = 1
         near = np.zeros((len(left), len(right)), bool)
         for at in range(0, len(left), 500):
             part = left[at : at + 500]
-            near[at : at + 500] = (vectors[part] @ vectors[right].T >= threshold) & (met[part] @ met[right].T == 0)
+            near[at : at + 500] = vectors[part] @ vectors[right].T >= threshold
         same = first == second
         if same:
             np.fill_diagonal(near, False)
             near |= near.T
         rows = left if same else np.concatenate([left, right])
-        links = near @ copies[right] if same else np.concatenate([near @ copies[right], copies[left] @ near])
+        links = _summed(near, copies[right])
+        if not same:
+            links = np.concatenate([links, _summed(near.T, copies[left])])
         group = _local_groups(near, same)
         rows, links, group = rows[group >= 0], links[group >= 0], group[group >= 0]
         node = column("node").to_numpy()[rows]
@@ -154,13 +168,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, cells: Cells = Cell
     distinct = rows.where("usable").withColumns(keys).groupBy("key1", "key2").agg(
         F.min(F.struct(F.col("vec_id").isNull().alias("unnamed"), "vec_id", F.col("embedding").alias("vector"))).alias("first"), F.count("*").alias("copies"))
     distinct = stage(distinct.select("key1", "key2", "copies", F.col("first.vec_id").cast("long").alias("id"), "first.vector"), "vectors")
-    placed = stage(_in_cells(distinct, cells).withColumn("node", F.coalesce("id", F.col("key1").bitwiseAND(F.lit(_UNNAMED - 1)) + _UNNAMED)).drop("id"), "placed_vectors")
-
-    in_cell = placed.withColumn("cell", F.explode("cells"))
-    blocks = stage(in_cell.groupBy("cell").count().select("cell", F.ceil(F.col("count") / cells.block).cast("int").alias("blocks")), "blocks")
-    dealt = in_cell.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod("key2", "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
-        {"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")}).drop("other", "blocks")
+    placed = stage(_in_cells(distinct, cells, threshold).withColumn("node", F.coalesce("id", F.col("key1").bitwiseAND(F.lit(_UNNAMED - 1)) + _UNNAMED)).drop("id"), "placed_vectors")
+
+    # The blocks of those at home come first. Each of them meets all blocks of its cell; two visitors meet elsewhere.
+    in_cell = placed.select("*", F.posexplode("cells").alias("visit", "cell")).withColumn("visit", F.col("visit") > 0).drop("cells")
+    number = lambda visit: F.ceil(F.count_if(F.col("visit") == visit) / cells.block).cast("int")
+    blocks = stage(in_cell.groupBy("cell").agg(number(False).alias("homes"), number(True).alias("visits")), "blocks")
+    dealt = in_cell.join(F.broadcast(blocks.where("homes > 0")), "cell").withColumn(
+        "block", F.expr("cast(if(visit, homes + pmod(key2, visits), pmod(key2, homes)) as int)"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, if(visit, homes, homes + visits) - 1)"))).withColumns(
+        {"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")}).drop("other", "homes", "visits", "visit")
     found = dealt.groupBy("cell", "first_block", "second_block").applyInArrow(
         _block_product(threshold), "key1 long, key2 long, node long, links long, root long")
     found = stage(found, "vector_links")
