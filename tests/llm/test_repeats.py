@@ -84,6 +84,14 @@ def test_bytes(spark, documents, letters, width):
     assert sorted(map(tuple, got)) == want and sum(w[2] for w in want) > 100
 
 
+def test_first_copy_of_bytes_stays(spark, documents):
+    texts = corpus(random.Random(25), "abcdefgh")
+    tokens = [(t or "").encode() for t in texts]
+    want = [(k, bytes(b for b, x in zip(t, h) if not x)) for k, (t, h) in enumerate(zip(tokens, covered_again(tokens, 25)))]
+    got = remove_repeated_bytes(documents(list(enumerate(texts))), 25, keep_first=True).collect()
+    assert sorted((r["doc_id"], bytes(r["kept"])) for r in got) == want
+
+
 def test_odd_rows(spark, documents):
     long = " ".join(map(str, range(50)))
     rows = [(1, long), (1, long), (None, long + " x"), (None, None), (2, "a b"), (2, "a c")]

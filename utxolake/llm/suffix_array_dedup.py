@@ -49,8 +49,11 @@ def matches(data: np.ndarray, group: np.ndarray, width: int) -> tuple[np.ndarray
     return earlier, later
 
 
-def shared_bytes(width: int):
-    """Compares the passages of each anchor: ranges covered by ``width`` bytes that start twice or more among them."""
+def shared_bytes(width: int, keep_first: bool = False):
+    """Compares the passages of each anchor: ranges covered by ``width`` bytes that start twice or more among them.
+
+    With ``keep_first``, by those that also start earlier.
+    """
 
     def compare(groups: list[list[bytes]]) -> list[list[list[tuple[int, int]]]]:
         sizes = np.array([len(p) for g in groups for p in g])
@@ -62,7 +65,7 @@ def shared_bytes(width: int):
         whole = at + width <= ends[passage]
         group = np.where(whole, number[passage], -1 - at)  # a start without room for a window matches nothing
         earlier, later = matches(data, group, width)
-        hits = np.flatnonzero(earlier | later)
+        hits = np.flatnonzero(earlier if keep_first else earlier | later)
         found: list[list[tuple[int, int]]] = [[] for _ in sizes]
         if len(hits):
             new = np.concatenate([[True], (np.diff(hits) > 1) | (np.diff(passage[hits]) > 0)])
@@ -79,14 +82,16 @@ def shared_bytes(width: int):
     return compare
 
 
-def remove_repeated_bytes(documents: DataFrame, width: int = 200) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, width: int = 200, keep_first: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256`` after every byte is removed that is covered by ``width`` bytes that also start elsewhere.
 
-    All copies go, also within one document; overlaps count. ``kept`` is binary, as a cut may part a character;
-    its digest is in lowercase hex. A null text is empty. Rows with equal ``doc_id`` and text are copies of each other.
+    All copies go, also within one document; overlaps count. With ``keep_first`` the copy with the lowest ``doc_id``, and
+    there the first, stays; a missing ``doc_id`` counts as 0. ``kept`` is binary, as a cut may part a character;
+    its digest is in lowercase hex. A null text is empty. Rows with equal ``doc_id`` and text are copies of each other,
+    but have no order: with ``keep_first`` they keep the same bytes.
     """
     documents = documents.select("doc_id", "text")
-    spans = repeated_spans(documents, Windows(width, max(1, width // 5), False, 8 if width >= 100 else 1), shared_bytes(width))
+    spans = repeated_spans(documents, Windows(width, max(1, width // 5), False, 8 if width >= 100 else 1), shared_bytes(width, keep_first), keep_first)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
