@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from utxolake.llm import embedding_dedup, fingerprints, mixing, ngram_join, packing, substring_dedup, suffix_array_dedup, toxicity, url_filter
+from utxolake.llm import embedding_dedup, fingerprints, mixing, ngram_join, packing, secret_scan, substring_dedup, suffix_array_dedup, toxicity, url_filter
 from utxolake.llm.storage import stage
 
 #: Sites whose pages may be used, and parts of them that may not.
@@ -89,3 +89,14 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more, and the one of each group that is kept."""
     return embedding_dedup.near_vectors(_table(spark, folder, "embeddings"), 0.9)
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: how many of each known format, where they are, and how many bits the hardest value to guess has."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(documents, secret_scan.common_words(documents)).drop("text")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    known = F.filter("secrets", lambda s: s["kind"] != "guess")
+    return found.select(
+        "doc_id", *(number(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex", "guess")), F.sha2(secret_scan.listed(known), 256).alias("base_sha256"),
+        secret_scan.listed(F.col("secrets")).alias("spans"), F.array_max(F.transform("secrets", lambda s: s["bits"])).alias("most_bits"))
