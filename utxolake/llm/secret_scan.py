@@ -16,14 +16,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A name that announces a credential, and its value.
-ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+#: A name that announces a credential, and its value. Looking at the first letter alone rules out most places quickly.
+ASSIGNED = re.compile(r"""(?=[past])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ASSIGNED_LENGTH = 8
 #: Formats that need no name beside them.
 FORMATS = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f]{32,}")}
 #: More names, and values of any characters: these count only if the value is hard to guess.
 EXPECTED = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|(?:api|access|private|signing|auth)[ _-]?key)["'`\]]{0,2}\s{0,4}(?::=|=>|[:=])\s{0,4}["'`]?([^\s"'`<>]{6,})""", re.I | re.A)
+    r"""(?=[pstcba])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|(?:api|access|private|signing|auth)[ _-]?key)["'`\]]{0,2}\s{0,4}(?::=|=>|[:=])\s{0,4}["'`]?([^\s"'`<>]{6,})""", re.I | re.A)
 #: A value is hard to guess from this many bits on, if they are also this share of what random characters would have.
 HARD_BITS, HARD_SHARE = 36.0, 0.7
 
@@ -121,9 +121,16 @@ def is_hard(value: str, bits: float) -> bool:
 
 def secrets_in(text: str, ranks: Mapping[str, int], bits_of=guess_bits) -> list[tuple[str, int, int, float | None]]:
     """``kind, start, end, bits`` of each secret, by start and then kind; see ``find_secrets``."""
+    found = [(kind, m.start(), m.end(), None) for kind, pattern in FORMATS.items() for m in pattern.finditer(text)]
+    if ":" in text or "=" in text:  # one of them stands between every name and its value
+        found += _named(text, ranks, bits_of, sorted((start, end) for _, start, end, _ in found))
+    return sorted(found, key=lambda s: (s[1], _KINDS.index(s[0])))
+
+
+def _named(text: str, ranks: Mapping[str, int], bits_of, known: list[tuple[int, int]]) -> list[tuple[str, int, int, float]]:
+    """Values beside a credential's name; those of any characters only where nothing else is found."""
     found = [("assign", m.start(), m.end(), bits_of(m[2], ranks)) for m in ASSIGNED.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
-    found += [(kind, m.start(), m.end(), None) for kind, pattern in FORMATS.items() for m in pattern.finditer(text)]
-    known = sorted((start, end) for _, start, end, _ in found)
+    known = sorted(known + [(start, end) for _, start, end, _ in found])
     at = 0
     for m in EXPECTED.finditer(text):
         while at < len(known) and known[at][1] <= m.start():
@@ -132,7 +139,7 @@ def secrets_in(text: str, ranks: Mapping[str, int], bits_of=guess_bits) -> list[
             bits = bits_of(m[1], ranks)
             if is_hard(m[1], bits):
                 found.append(("guess", m.start(), m.end(), bits))
-    return sorted(found, key=lambda s: (s[1], _KINDS.index(s[0])))
+    return found
 
 
 def find_secrets(documents: DataFrame, words: Mapping[str, int]) -> DataFrame:
