@@ -5,6 +5,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from compare import spark_rows
 from utxolake import jobs
 from utxolake.functions import wire
 from utxolake.sources.lake import AVRO
@@ -18,8 +19,8 @@ def split_feed(data_dir, scratch, spark):
     shutil.copy(f"{source}/chain_config.parquet", root)
     columns = {"feed_blocks": "height", "feed_transactions": "block_height", "feed_statuses": "block_height", "feed_receipts": "block_height", "feed_events": "block_height"}
 
-    def land(condition):
-        for table, height in columns.items():
+    def land(condition, tables=None):
+        for table, height in columns.items() if tables is None else [(t, columns[t]) for t in tables]:
             spark.read.parquet(f"{source}/{table}.parquet").where(condition.format(height)).coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
 
     return root, land
@@ -47,6 +48,22 @@ def test_blocks_that_land_during_an_export_keep_their_transactions(spark, data_d
     assert rows(f"{scratch}/lake") == rows(f"{scratch}/other") > 0
 
 
+def test_rows_that_land_after_their_window_reach_the_lake(spark, data_dir, scratch):
+    root, land = split_feed(data_dir, scratch, spark)
+    children = ["feed_transactions", "feed_statuses", "feed_receipts", "feed_events"]
+    land("{} >= 0", ["feed_blocks"])
+    land("{} in (0, 3, 7)", children)
+    first = {r.object_key: r.row_count for r in lake_stream.stream_export_lake(spark, root, f"{scratch}/lake", -1, 4).collect()}
+    land("{} not in (0, 3, 7)", children)
+    second = {r.object_key: r.row_count for r in lake_stream.stream_export_lake(spark, root, f"{scratch}/lake", -1, 4).collect()}
+    whole = {r.object_key: r.row_count for r in lake_stream.stream_export_lake(spark, root, f"{scratch}/other", -1, 4).collect()}
+    assert first != whole and first | second == whole
+    for table in ("blocks", "transactions", "receipts"):
+        lakes = [spark_rows(spark.read.format(AVRO).load(f"{scratch}/{lake}/v1/mainnet/{table}")) for lake in ("lake", "other")]
+        assert lakes[0] == lakes[1]
+    assert lake_stream.stream_export_lake(spark, root, f"{scratch}/lake", -1, 4).count() == 0
+
+
 def test_wire_numbers_and_ids(spark):
     payloads = ['{"amount": "000000000000000000000012"}', '{"amount": 7.0}', '{"amount": "12\\n"}', '{"amount": 18446744073709551615}', '{"amount": 7}']
     rows = [(k, "s", "receipt", p, None) for k, p in enumerate(payloads)]

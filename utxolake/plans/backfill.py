@@ -16,7 +16,6 @@ from utxolake.operators.batching import (
     block_sizes,
     split_parts,
 )
-from utxolake.operators.export import export_receipts
 from utxolake.operators.lookups import check_range
 from utxolake.plans.lake_export import (
     remove_written,
@@ -26,6 +25,7 @@ from utxolake.plans.lake_export import (
     ranges_of_heights,
     write_lake_ranges,
 )
+from utxolake.schemas import FEED_SCHEMAS
 from utxolake.sources.feed import Feed, materialize
 from utxolake.sources.lake import AVRO, avro_schema, read_lake_range
 
@@ -191,20 +191,14 @@ def hourly_partitioned_export(feed: Feed, out_root: str) -> DataFrame:
     return counts
 
 
-def receipts_lake_schema(spark: SparkSession):
-    """The fixed reader schema of the receipts lake table."""
-    empty = Feed.from_frames(spark, **_empty_feed_frames(spark))
-    return export_receipts(empty).schema
-
-
-def _empty_feed_frames(spark: SparkSession) -> dict:
-    from utxolake.schemas import FEED_SCHEMAS
-
-    return {name: spark.createDataFrame([], ddl) for name, ddl in FEED_SCHEMAS.items()}
+def lake_schemas(spark: SparkSession) -> dict:
+    """The fixed reader schema of each lake table."""
+    empty = Feed.from_frames(spark, **{name: spark.createDataFrame([], ddl) for name, ddl in FEED_SCHEMAS.items()})
+    empty.__dict__["base_asset_id"] = bytes(32)
+    return {table: lake_schema(rows, table) for table, rows in lake_rows(empty).items()}
 
 
 def lake_read_back(spark: SparkSession, lake_root: str, start: int, end: int, network: str = "mainnet") -> DataFrame:
     """Receipts lake rows with start <= blockHeight <= end, from the overlapping files only."""
     check_range(start, end)
-    schema = receipts_lake_schema(spark)
-    return read_lake_range(spark, lake_root, "receipts", schema, start, end, "blockHeight", network)
+    return read_lake_range(spark, lake_root, "receipts", lake_schemas(spark)["receipts"], start, end, "blockHeight", network)

@@ -103,24 +103,26 @@ def write_range_table(
     pad: bool = True,
     local: bool = False,
     write_empty: bool = False,
+    order: list[str] | None = None,
 ) -> list[dict]:
     """Write one file per range for one table.
 
     ``rows`` carries the table's columns plus its ordering columns. ``height_ranges`` maps each
-    height to its range (height, range_start, range_end); the join on height keeps the rows'
+    height to its range (height, range_start, range_end), and ``order`` names other ordering columns than the usual; the join on height keeps the rows'
     block-height partitioning, and the only shuffle is the one that gathers a range into its
     file's task. ``ranges`` lists every range to report (and, with ``write_empty``, to write
     even without rows). Returns one manifest entry per written file.
     """
-    height, order = TABLE_ORDER[table]
-    schema = lake_schema(rows, table)
+    height = TABLE_ORDER[table][0]
+    order = TABLE_ORDER[table][1] if order is None else order
+    schema = rows.drop(*order).schema
     hr = height_ranges.select(F.col("height").alias("_h"), "range_start", "range_end")
     ranged = rows.join(hr, F.col(height) == F.col("_h"), "inner").drop("_h")
     staging_root = f"{lake_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     staging = f"{staging_root}/{table}"
     out = (
         ranged.repartition("range_start")
-        .sortWithinPartitions("range_start", height, *order)
+        .sortWithinPartitions("range_start", "range_end", height, *order)
         .drop(*order)
     )
     (

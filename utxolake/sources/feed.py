@@ -251,6 +251,7 @@ class MaterializedFeed(Feed):
 
             feed.spark.sparkContext.setCheckpointDir(f"{shared_dir(feed.spark)}/rdd-checkpoints")
         self._distinct: dict[str, DataFrame] = {}
+        self._reliable = reliable
         accessors = {
             "feed_blocks": lambda: Feed.blocks(feed),
             "feed_transactions": lambda: Feed.transactions(feed),
@@ -296,5 +297,11 @@ class MaterializedFeed(Feed):
         return self._cut("feed_events", cols, ["block_height", "event_index"])
 
     def release(self) -> None:
+        """Free the distinct tables and remove the checkpoint files this feed wrote."""
+        jvm = self.spark.sparkContext._jvm
         for df in self._distinct.values():
             df.unpersist()
+            written = df._jdf.queryExecution().logical().rdd().getCheckpointFile() if self._reliable else None
+            if written is not None and written.isDefined():
+                path = jvm.org.apache.hadoop.fs.Path(written.get())
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -7,6 +7,7 @@ opens only the files that overlap it, and resolves them against the table's fixe
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 
@@ -94,33 +95,65 @@ def list_range_files(spark: SparkSession, folder: str) -> list[tuple[int, int, s
     return out
 
 
-def files_for_range(spark: SparkSession, folder: str, start: int, end: int) -> list[str]:
-    """Files whose name range overlaps start..end. When one range exists under both a padded
-    and an unpadded name, only the most recently written file is used."""
-    newest: dict[tuple[int, int], tuple[int, str]] = {}
-    for s, e, path, mtime in list_range_files(spark, folder):
-        if e < start or s > end:
-            continue
-        if (s, e) not in newest or mtime > newest[(s, e)][0]:
-            newest[(s, e)] = (mtime, path)
-    return [path for _, path in sorted(newest.values(), key=lambda t: t[1])]
+def owned_heights(files: list[tuple[int, int, str, int]]) -> list[tuple[int, int, str]]:
+    """(start, end, path): every height of the ranges given to exactly one file that covers it.
+
+    Ranges may overlap when heights were exported again in other batches, or under padded and
+    unpadded names. The file written last has the newest rows and gets the height; among files of
+    one time, the greater path does. The sweep works on the folder's listing, not on its rows.
+    """
+    begins = sorted(files)
+    cuts = sorted({s for s, *_ in files} | {e + 1 for _, e, *_ in files})
+    owned: list[tuple[int, int, str]] = []
+    open_files: list[tuple[int, list[int], int, str]] = []
+    at = 0
+    for start, end in zip(cuts, cuts[1:]):
+        while at < len(begins) and begins[at][0] <= start:
+            _, last, path, written = begins[at]
+            heapq.heappush(open_files, (-written, [-ord(c) for c in path], last, path))
+            at += 1
+        while open_files and open_files[0][2] < start:
+            heapq.heappop(open_files)
+        if open_files:
+            path = open_files[0][3]
+            if owned and owned[-1][2] == path and owned[-1][1] == start - 1:
+                start = owned.pop()[0]
+            owned.append((start, end - 1, path))
+    return owned
 
 
 def table_folder(root: str, table: str, network: str = "mainnet", prefix: str = "v1") -> str:
     return f"{root.rstrip('/')}/{prefix}/{network}/{table}"
 
 
+def read_files(spark: SparkSession, files: list[str], schema: StructType, table: str) -> DataFrame:
+    """Rows of the given files of a lake table, resolved against its fixed reader schema."""
+    return spark.read.format(AVRO).schema(schema).option("avroSchema", avro_schema(schema, table)).load(files)
+
+
 def read_lake_range(
-    spark: SparkSession, root: str, table: str, schema: StructType, start: int, end: int,
-    height_col: str, network: str = "mainnet",
+    spark: SparkSession, root: str, table: str, schema: StructType, start: int | None, end: int | None,
+    height_col: str, network: str = "mainnet", keep_order: bool = False,
 ) -> DataFrame:
-    """Rows of a lake table with ``start <= height_col <= end``, reading only overlapping files."""
-    files = files_for_range(spark, table_folder(root, table, network), start, end)
+    """Rows of a lake table with ``start <= height_col <= end`` (all heights for None), each height from one file.
+
+    Only files that overlap the range are opened, and where several hold a height, the newest
+    counts. With ``keep_order``, ``_split`` and ``_row`` order the rows of a height as its file does.
+    """
+    files = [f for f in list_range_files(spark, table_folder(root, table, network))
+             if (end is None or f[0] <= end) and (start is None or f[1] >= start)]
+    order = [F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_row")] if keep_order else []
     if not files:
-        return spark.createDataFrame([], schema)
-    df = (
-        spark.read.format(AVRO).schema(schema)
-        .option("avroSchema", avro_schema(schema, table))
-        .load(files)
-    )
-    return df.where(F.col(height_col).between(start, end))
+        return spark.createDataFrame([], schema).select("*", *(F.lit(0).cast("bigint").alias(c) for c in ("_split", "_row") if keep_order))
+    owned = owned_heights(files)
+    df = read_files(spark, sorted({path for *_, path in owned}), schema, table)
+    h = F.col(height_col)
+    if start is not None:
+        df = df.where(h >= start)
+    if end is not None:
+        df = df.where(h <= end)
+    if len(owned) == len(files) and all((s, e) == (f[0], f[1]) for (s, e, _), f in zip(owned, sorted(files))):
+        return df.select("*", *order)  # no overlaps
+    segments = spark.createDataFrame([(p.rsplit("/", 1)[1], s, e) for s, e, p in owned], "_file string, _first bigint, _last bigint")
+    df = df.select("*", F.col("_metadata.file_name").alias("_name"), *order)
+    return df.join(segments, (F.col("_name") == F.col("_file")) & h.between(F.col("_first"), F.col("_last"))).drop("_name", "_file", "_first", "_last")

@@ -7,6 +7,7 @@ Layout under the lake root::
     metadata/latest_block_height.txt            resume marker (end of the last published window)
     metadata/batch_size.txt                     window size the marker is aligned to
     metadata/window_anchor.txt                  the height windows are counted from
+    metadata/taken_in.txt                       time of the newest staged file that published windows include
     _stream/checkpoints/{table}                 Structured Streaming checkpoints
     _stream/staged/{table}/window=k             arrivals, staged by window
 
@@ -16,6 +17,9 @@ every window whose heights are all present and that follows the marker: it write
 files (schema-only files included), and only then advances the marker past the window. A crash
 between the files and the marker makes the next run rewrite that window under the same keys. A
 partial last window is never flushed.
+
+Rows can land after their window was published. Staged files that are newer than those of the run before
+tell which published windows they belong to, and of these the files whose rows changed are written again.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 
 from utxolake.operators.batching import DEFAULT_BATCH_SIZE
 from utxolake.plans.lake_export import manifest_frame, read_text, write_lake_ranges, write_text
+from utxolake.plans.refresh import rewrite_changed
 from utxolake.schemas import FEED_SCHEMAS
 from utxolake.sources.feed import Feed, read_stream
 from utxolake.streaming.admission import stage_stream
@@ -32,6 +37,7 @@ from utxolake.streaming.admission import stage_stream
 MARKER = "metadata/latest_block_height.txt"
 BATCH_SIZE = "metadata/batch_size.txt"
 ANCHOR = "metadata/window_anchor.txt"
+TAKEN_IN = "metadata/taken_in.txt"
 #: Windows written by one job; a stop loses no more than these.
 PUBLISHED_TOGETHER = 32
 CHILD_TABLES = {"feed_transactions": "block_height", "feed_statuses": "block_height", "feed_receipts": "block_height"}
@@ -103,42 +109,59 @@ class LakeStream:
             k += 1
         return ready
 
-    def publish_ready(self) -> bool:
-        """Publishes the next few full windows and moves the marker; tells whether there were any."""
-        ready = self.ready_windows()[:PUBLISHED_TOGETHER]
-        if not ready:
-            return False
-        lo, hi = ready[0], ready[-1]
-
-        def cut(table: str) -> DataFrame:
-            return self.staged(table, lo).where(F.col("window") <= hi).drop("window")
+    def window_range(self, k: int) -> tuple[int, int]:
+        return self.anchor + 1 + k * self.n, self.anchor + (k + 1) * self.n
 
-        frames = {t: cut(t) for t in ["feed_blocks", *CHILD_TABLES]}
+    def windows_feed(self, lo: int, hi: int) -> tuple[Feed, DataFrame]:
+        """The staged feed of windows lo..hi, and the range of each of its heights."""
+        frames = {t: self.staged(t, lo).where(F.col("window") <= hi).drop("window") for t in ["feed_blocks", *CHILD_TABLES]}
         frames["chain_config"] = self.spark.read.schema(FEED_SCHEMAS["chain_config"]).parquet(
             f"{self.feed_root.rstrip('/')}/chain_config.parquet")
         feed = Feed.from_frames(self.spark, **frames)
-        heights = feed.blocks([]).select("height")
         w = F.floor((F.col("height") - F.lit(self.anchor) - 1) / self.n)
-        height_ranges = heights.select(
+        return feed, feed.blocks([]).select(
             "height", (F.lit(self.anchor + 1) + w * self.n).cast("bigint").alias("range_start"),
             (F.lit(self.anchor) + (w + 1) * self.n).cast("bigint").alias("range_end"))
-        ranges = [(self.anchor + 1 + k * self.n, self.anchor + (k + 1) * self.n) for k in ready]
-        written = write_lake_ranges(feed, height_ranges, ranges, self.root, self.network, write_empty=True)
-        self.manifest += written
+
+    def publish_ready(self) -> bool:
+        """Publishes the next few full windows and moves the marker; tells whether there were any."""
+        ready = self.ready_windows()[:PUBLISHED_TOGETHER]
+        if not ready:
+            return False
+        feed, height_ranges = self.windows_feed(ready[0], ready[-1])
+        ranges = [self.window_range(k) for k in ready]
+        self.manifest += write_lake_ranges(feed, height_ranges, ranges, self.root, self.network, write_empty=True)
         for _, end in ranges:
             write_text(self.spark, f"{self.root}/{MARKER}", str(end))
             self.marker = end
         self.published += len(ready)
         return True
 
+    def repair_published(self) -> None:
+        """Writes files of published windows again whose rows changed, because some landed only now."""
+        taken_in = read_text(self.spark, f"{self.root}/{TAKEN_IN}")
+        newest, late = int(taken_in or 0), set()
+        for table in ["feed_blocks", *CHILD_TABLES]:
+            if _exists(self.spark, f"{self.work}/staged/{table}"):
+                written = F.unix_millis("_metadata.file_modification_time")
+                arrived = self.staged(table, 0).select("window", written.alias("at")).where(F.col("at") >= int(taken_in or 0))
+                for r in arrived.groupBy("window").agg(F.max("at").alias("at")).collect():
+                    newest = max(newest, r["at"])
+                    late |= {r["window"]} if r["window"] < self.next_window() else set()
+        for at in range(0, len(late), PUBLISHED_TOGETHER):
+            some = sorted(late)[at : at + PUBLISHED_TOGETHER]
+            feed, height_ranges = self.windows_feed(some[0], some[-1])
+            self.manifest += rewrite_changed(feed, self.root, height_ranges, {self.window_range(k) for k in some}, self.network)
+        write_text(self.spark, f"{self.root}/{TAKEN_IN}", str(newest))
+
     # ----------------------------------------------------------------- run
     def run(self) -> DataFrame:
-        """Blocks are staged before their transactions, statuses and receipts. What lands meanwhile can only
-        add to the rows of a staged block, so no window is published without them."""
+        """Stages what landed, mends the published windows it belongs to, and publishes the full ones after them."""
         for table, height_col in {"feed_blocks": "height", **CHILD_TABLES}.items():
             stage_stream(self.spark, self.feed_root, table, f"{self.work}/staged/{table}",
                          f"{self.work}/checkpoints/{table}", self.anchor, self.n, height_col,
                          self.trigger, self.max_files).awaitTermination()
+        self.repair_published()
         while self.publish_ready():
             pass
         return manifest_frame(self.spark, self.manifest)
