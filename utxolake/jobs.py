@@ -20,7 +20,9 @@ from utxolake.operators import analytics as an
 from utxolake.operators import batching as bt
 from utxolake.operators import conversions as cv
 from utxolake.operators import export as ex
+from utxolake.operators import holders as hd
 from utxolake.operators import integrity as ig
+from utxolake.operators import lake_audit as la
 from utxolake.operators import lookups as lk
 from utxolake.operators import normalize as nm
 from utxolake.operators import relational as rl
@@ -503,3 +505,27 @@ def approx_daily_active_addresses(spark, root):
 
 def approx_receipt_amount_quantiles(spark, root):
     return an.approx_receipt_amount_quantiles(_feed(spark, root))
+
+
+def transaction_status_hourly_by_producer(spark, root):
+    return an.transaction_status_hourly_by_producer(_feed(spark, root))
+
+
+def bridge_message_lifecycle(spark, root):
+    return an.bridge_message_lifecycle(_feed(spark, root))
+
+
+def minted_asset_supply_daily(spark, root):
+    return an.minted_asset_supply_daily(_feed(spark, root))
+
+
+def address_asset_ledger(spark, root):
+    return hd.address_asset_ledger(_feed(spark, root))
+
+
+def cluster_addresses_by_cospending(spark, root):
+    return hd.cluster_addresses_by_cospending(_feed(spark, root))
+
+
+def lake_manifest_audit(spark, root):
+    return la.lake_manifest_audit(read_table(spark, root, "lake_files"))

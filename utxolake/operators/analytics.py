@@ -106,6 +106,61 @@ def transaction_status_hourly(feed: Feed) -> DataFrame:
     return agg.withColumn("failure_rate", F.col("failed") / F.col("transactions"))
 
 
+def transaction_status_hourly_by_producer(feed: Feed) -> DataFrame:
+    """How many transactions of each producer's blocks failed per UTC hour."""
+    blocks = feed.blocks(["producer", "header"]).select(
+        F.col("height").alias("block_height"), "producer", utc_hour(block_unix_time("header.time")).alias("hour"))
+    failed = F.sum(F.when(F.col("status") == "Failed", 1).otherwise(0)).cast("bigint")
+    per_block = feed.paired([]).groupBy("block_height").agg(F.count(F.lit(1)).alias("transactions"), failed.alias("failed"))
+    agg = per_block.join(blocks, "block_height").groupBy("hour", "producer").agg(
+        F.sum("transactions").alias("transactions"), F.sum("failed").alias("failed"))
+    return agg.select("hour", hex_text("producer").alias("producer"), "transactions", "failed",
+                      (F.col("failed") / F.col("transactions")).alias("failure_rate"))
+
+
+def bridge_message_lifecycle(feed: Feed) -> DataFrame:
+    """Each bridge message from its first import to its first consumption, and how long it waited.
+
+    Events are folded per nonce with associative minima, so a nonce repeated very often is combined
+    before the shuffle. A wait is null if either event or its block is missing, and may be negative.
+    """
+    from utxolake.operators.normalize import extract_messages
+    from utxolake.operators.relational import with_block_time
+
+    m = with_block_time(extract_messages(feed).where("nonce is not null"), feed)
+    place = F.struct("block_height", "message_index")
+    fields = F.struct("block_height", F.unix_seconds("block_time").alias("time"), "sender", "recipient", "amount")
+    of = lambda kind, value: F.when(F.col("type") == kind, value)
+    first = lambda kind: F.min_by(of(kind, fields), of(kind, place))
+    folded = m.groupBy("nonce").agg(
+        first("imported").alias("i"), first("consumed").alias("c"),
+        F.count(of("imported", 1)).alias("imports"), F.count(of("consumed", 1)).alias("consumptions"))
+    known = F.when(F.col("imports") > 0, F.col("i")).otherwise(F.col("c"))
+    state = F.when(F.col("consumptions") == 0, "pending").when(F.col("imports") > 0, "consumed").otherwise("unknown_origin")
+    return folded.select(
+        hex_text("nonce").alias("nonce"), state.alias("state"), hex_text(known["sender"]).alias("sender"),
+        hex_text(known["recipient"]).alias("recipient"), known["amount"].alias("amount"), "imports", "consumptions",
+        F.col("i.block_height").alias("imported_height"), F.col("c.block_height").alias("consumed_height"),
+        (F.col("c.time") - F.col("i.time")).alias("wait_seconds"))
+
+
+def minted_asset_supply_daily(feed: Feed) -> DataFrame:
+    """Minted and burned amounts of each contract's assets per day, and the supply after it.
+
+    Failed transactions mint nothing. Amounts are summed per day first, so the running supply of an
+    asset has one row a day. Assets minted before the data may have a negative supply.
+    """
+    kinds = ["Mint", "Burn"]
+    some = feed.keys_matching("feed_receipts", F.col("receipt_type").isin(kinds), ["block_height", "status_index", "receipt_index"])
+    rec = some.paired_receipts(["receipt_type", "contract_id", "sub_id", "val"], status_cols=["tx_id", "status"]).where(
+        F.col("receipt_type").isin(kinds) & (F.col("status") == "Success") & F.col("contract_id").isNotNull() & F.col("sub_id").isNotNull())
+    total = lambda kind: F.sum(F.when(F.col("receipt_type") == kind, F.coalesce("val", F.lit(0)).cast(SUM)).otherwise(0)).cast(SUM)
+    days = rec.join(_block_days(feed), "block_height").groupBy("contract_id", "sub_id", "day").agg(total("Mint").alias("minted"), total("Burn").alias("burned"))
+    so_far = Window.partitionBy("contract_id", "sub_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    supply = F.sum(F.col("minted") - F.col("burned")).over(so_far).cast(SUM)
+    return days.select(hex_text("contract_id").alias("contract_id"), hex_text("sub_id").alias("sub_id"), "day", "minted", "burned", supply.alias("supply"))
+
+
 def gas_used_per_block(feed: Feed) -> DataFrame:
     """Per distinct block: paired transactions, their status gas and fees, and script gas used."""
     blocks = feed.blocks([]).select(F.col("height").alias("block_height"))

@@ -70,6 +70,9 @@ FEED_SCHEMAS: dict[str, str] = {
     "wire_records": (
         "seq bigint, subject string, entity string, payload string, published_at timestamp"
     ),
+    "lake_files": (
+        "entry bigint, object_key string, size_bytes bigint, modified_at timestamp, content string"
+    ),
 }
 
 # Natural key of each feed table: rows equal on the key differ at most in received_at.
