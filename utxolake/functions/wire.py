@@ -42,14 +42,24 @@ ALL_FIELDS = list(dict.fromkeys([*HEX_FIELDS, *U64_FIELDS, *U32_FIELDS, *ENUM_FI
 _LARGE_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
 
 
+def _is_integer(name: str) -> Column:
+    """Whether the field is a JSON integer. VARIANT drops the fraction of a large number like
+    10000000000000000000.0, so these are looked up in the document's own text."""
+    t = F.col(f"_t_{name}")
+    written = F.concat(F.lit(f'"{name}"\\s*:\\s*'), F.col(f"_s_{name}"), F.lit(r"\s*[,}]"))
+    return t.isin(_INTEGER_TYPES) | F.when(t.rlike(_LARGE_INTEGER), F.regexp_like("payload", written)).otherwise(False)
+
+
 def parsed_records(wire: DataFrame) -> DataFrame:
     """wire_records with ``doc`` (the payload as VARIANT, null unless a JSON object),
     ``entity`` lower-cased, and for every checked field its JSON type (``_t_{field}``: null
     when absent, VOID for JSON null) and its text (``_s_{field}``).
 
     The document is parsed once per record, in one pass, and each field is extracted once, so
-    the checks below are plain string and number expressions over these columns.
+    the checks below are plain string and number expressions over these columns. A key that
+    stands twice in an object has its last value.
     """
+    wire.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json("payload")
     parsed = wire.select(
         "seq", "subject", F.lower(F.trim("entity")).alias("entity"), "payload", "published_at", v.alias("_v"))
@@ -70,7 +80,7 @@ def _parsed_number(name: str) -> Column:
     """A JSON integer or a digit string as decimal(21,0); JSON null as 0; otherwise null."""
     t = F.col(f"_t_{name}")
     text = F.col(f"_s_{name}")
-    is_int = t.isin(_INTEGER_TYPES) | t.rlike(_LARGE_INTEGER)
+    is_int = _is_integer(name)
     is_digits = (t == "STRING") & text.rlike(r"^[0-9]+\z")
     return F.when(t == "VOID", F.lit(Decimal(0)).cast("decimal(21,0)")).when(
         is_int | is_digits, text.try_cast("decimal(21,0)"))
@@ -80,7 +90,7 @@ def _parsed_seconds(name: str) -> Column:
     """Unix seconds from a JSON integer, a digit string or a '0x' + 16-hex-digit TAI64 label."""
     t = F.col(f"_t_{name}")
     text = F.col(f"_s_{name}")
-    is_int = t.isin(_INTEGER_TYPES) | t.rlike(_LARGE_INTEGER)
+    is_int = _is_integer(name)
     is_digits = (t == "STRING") & text.rlike(r"^[0-9]+\z")
     is_tai = (t == "STRING") & text.rlike(r"^0x[0-9a-fA-F]{16}\z")
     label = F.conv(F.substring(text, 3, 16), 16, 10).try_cast("decimal(20,0)")
@@ -289,6 +299,62 @@ def decode_wire_records(records: DataFrame) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------- typed documents
+INTEGER_FIELDS = ["receipt_index", "message_index", "witness_index", "transactions_count"]
+VERSION_FIELD = "version"
+
+#: The columns of a typed document, in order.
+DOCUMENT_COLUMNS = [*ENUM_FIELDS, "id", "to", "asset_id", "tx_id", "utxo_id", "owner", "sender", "recipient", "nonce", "data", "predicate",
+                    *U64_FIELDS, *U32_FIELDS, *TIME_FIELDS, *INTEGER_FIELDS, VERSION_FIELD, FLAG_FIELD, TEXT_FIELD]
+
+#: The fields that documents of each entity have.
+ENTITY_FIELDS = {
+    "receipt": ["type", "id", "to", "asset_id", "data", "amount", "gas", "pc", "is", "block_height", "receipt_index"],
+    "utxo": ["type", "status", "to", "asset_id", "tx_id", "utxo_id", "amount", "block_height"],
+    "message": ["type", "sender", "recipient", "nonce", "data", "amount", "da_height", "block_height", "message_index"],
+    "block": ["consensus_type", "id", "da_height", "height", "time", "transactions_count", "version", "is_final"],
+    "input": ["type", "asset_id", "utxo_id", "owner", "predicate", "amount", "witness_index", "label"],
+    "output": ["type", "to", "asset_id", "amount", "block_time"],
+}
+
+
+def first_deliveries(wire: DataFrame) -> DataFrame:
+    """One record per distinct payload: that of its lowest ``seq``.
+
+    Payloads are grouped by a digest and combined before the shuffle, so a document delivered
+    very often is one row per task by then.
+    """
+    kept = F.min_by(F.struct("seq", "subject", "entity", "payload", "published_at"), "seq")
+    return wire.groupBy(F.sha2("payload", 256).alias("digest")).agg(kept.alias("r")).select("r.*")
+
+
+def typed_documents(records: DataFrame) -> DataFrame:
+    """Every field of each parsed document in its own type, and the names of the faulty ones.
+
+    ``records`` are those of :func:`parsed_records`. A column has what the cleaner of its family gives;
+    absent and faulty fields are null, and ``faults`` lists the faulty ones in alphabetical order.
+    """
+    checks = {**{f: hex_check(f, w) for f, w in HEX_FIELDS.items()}, **{f: unsigned_check(f, 64) for f in U64_FIELDS},
+              **{f: unsigned_check(f, 32) for f in U32_FIELDS}, **{f: enum_check(f) for f in ENUM_FIELDS},
+              **{f: time_check(f) for f in TIME_FIELDS}, FLAG_FIELD: flag_check()}
+    integer = lambda f: F.try_variant_get("doc", f"$.{f}", "variant")
+    plain = [F.when(F.schema_of_variant(integer(f)).isin(_INTEGER_TYPES), F.try_variant_get("doc", f"$.{f}", "bigint")).try_cast("int").alias(f) for f in INTEGER_FIELDS]
+    version = F.when(F.schema_of_variant(integer(VERSION_FIELD)) == "STRING", F.try_variant_get("doc", f"$.{VERSION_FIELD}", "string"))
+    staged = records.where(F.col("doc").isNotNull()).select(
+        "seq", "subject", "entity", "payload", "published_at", *[c.alias(f"_c_{f}") for f, c in checks.items()],
+        *plain, version.alias(VERSION_FIELD), label_value().alias(TEXT_FIELD))
+
+    def value(f: str) -> Column:
+        if f not in checks:
+            return F.col(f)
+        check = F.col(f"_c_{f}")
+        field = check["ts"] if f in TIME_FIELDS else check["flag"] if f == FLAG_FIELD else check["value"]
+        return (field.cast("bigint") if f in U32_FIELDS else field).alias(f)
+
+    faults = F.array(*[F.when(F.col(f"_c_{f}.present") & ~F.col(f"_c_{f}.ok"), F.lit(f)) for f in sorted(checks)])
+    return staged.select("seq", "subject", "entity", "payload", "published_at", *[value(f) for f in DOCUMENT_COLUMNS], F.array_compact(faults).alias("faults"))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements of two cleaners over the wire_records view, using DuckDB's JSON functions.
 _ENUM_VOCAB_SQL = ", ".join(

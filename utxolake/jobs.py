@@ -20,6 +20,8 @@ from utxolake.operators import analytics as an
 from utxolake.operators import batching as bt
 from utxolake.operators import conversions as cv
 from utxolake.operators import export as ex
+from utxolake.operators import documents as dc
+from utxolake.operators import find as fd
 from utxolake.operators import holders as hd
 from utxolake.operators import integrity as ig
 from utxolake.operators import lake_audit as la
@@ -529,3 +531,16 @@ def cluster_addresses_by_cospending(spark, root):
 
 def lake_manifest_audit(spark, root):
     return la.lake_manifest_audit(read_table(spark, root, "lake_files"))
+
+
+def load_wire_entities(spark, root):
+    return wp.load_wire_entities(read_table(spark, root, "wire_records"), run_dir(spark, "load_wire_entities"))
+
+
+def encode_entity_documents(spark, root):
+    return dc.encode_entity_documents(_feed(spark, root))
+
+
+def find_records(spark, root):
+    """Failed script transactions."""
+    return fd.save_records(_feed(spark, root), run_dir(spark, "find_records"), source="transactions", equals={"type": "script", "status": "failed"})

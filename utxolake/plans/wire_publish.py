@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from utxolake.functions.wire import decode_wire_records, parsed_records
+from utxolake.functions.wire import DOCUMENT_COLUMNS, ENTITY_FIELDS, decode_wire_records, first_deliveries, parsed_records, typed_documents
 
 
 def publish_wire_records(wire: DataFrame, out_root: str) -> DataFrame:
@@ -36,3 +36,26 @@ def publish_wire_records(wire: DataFrame, out_root: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
     ).write.mode("overwrite").parquet(f"{root}/bad_counts")
     return verdicts
+
+
+def load_wire_entities(wire: DataFrame, out_root: str) -> DataFrame:
+    """Decode whole documents, each distinct payload once, and write under ``out_root``:
+
+    * ``documents``             every parsed document with all typed columns and its ``faults``
+    * ``{entity}``              one typed table per entity, of the documents without faults
+    * ``quarantine``            documents with faults, and payloads that are no JSON object
+
+    Returns the typed documents, read back from what was written.
+    """
+    spark, root = wire.sparkSession, out_root.rstrip("/")
+    records = parsed_records(first_deliveries(wire))
+    typed_documents(records).write.mode("overwrite").parquet(f"{root}/documents")
+    documents = spark.read.parquet(f"{root}/documents")
+    sound = F.size("faults") == 0
+    for entity, fields in ENTITY_FIELDS.items():
+        documents.where(sound & (F.col("entity") == entity)).select("seq", *fields).write.mode("overwrite").parquet(f"{root}/{entity}")
+    rejected = ["seq", "subject", "entity", "payload", "published_at"]
+    unparsed = records.where(F.col("doc").isNull()).select(*rejected, F.array().cast("array<string>").alias("faults"))
+    known = F.col("entity").isin(list(ENTITY_FIELDS))
+    documents.where(~sound | ~known).select(*rejected, "faults").union(unparsed).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return documents.select("seq", "entity", *DOCUMENT_COLUMNS, "faults")
