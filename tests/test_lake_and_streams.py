@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from compare import norm, spark_rows
 from utxolake.operators.batching import find_height_gaps
 from utxolake.operators.export import export_blocks, export_receipts
-from utxolake.operators.utxo import utxo_state
 from utxolake.plans import backfill, model
 from utxolake.sources.feed import Feed
 from utxolake.sources.lake import AVRO, list_range_files, table_folder
@@ -89,11 +88,6 @@ def test_resume_rejects_other_window_size(spark, root, scratch):
         lake_stream.stream_export_lake(spark, root, f"{scratch}/lake", -1, 4)
 
 
-def test_stream_upsert_utxo_state_equals_batch(spark, root, scratch):
-    got = spark_rows(upserts.stream_upsert_utxo_state(spark, root, f"{scratch}/utxo"))
-    assert got == spark_rows(utxo_state(Feed(spark, root)))
-
-
 def test_stream_upsert_relational_equals_batch(spark, root, scratch):
     counts = {r.table_name: r.row_count for r in upserts.stream_upsert_relational(spark, root, f"{scratch}/s").collect()}
     batch = {r.table_name: r.row_count for r in model.build_relational_model(Feed(spark, root), f"{scratch}/b").collect()}

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from utxolake import jobs
 from utxolake.functions import wire
+from utxolake.operators.utxo import utxo_state
+from utxolake.sources.feed import Feed
 from utxolake.sources.lake import AVRO
-from utxolake.streaming import lake_stream
+from utxolake.streaming import lake_stream, utxo_log
 
 
 def split_feed(data_dir, scratch, spark):
@@ -64,6 +66,25 @@ def test_rows_that_land_after_their_window_reach_the_lake(spark, data_dir, scrat
     assert lake_stream.stream_export_lake(spark, root, f"{scratch}/lake", -1, 4).count() == 0
 
 
+def test_utxo_log_equals_a_batch_fold(spark, data_dir, scratch):
+    """Rows land in five parts, statuses before their transactions; two segments make one of the next level."""
+    root, land = split_feed(data_dir, scratch, spark)
+    parts = [("{} < 4", None), ("{} >= 4", ["feed_statuses"]), ("{} between 4 and 8", ["feed_transactions", "feed_blocks"]), ("{} > 8", ["feed_transactions"]), ("{} > 8", ["feed_blocks"])]
+    written = {}
+    for condition, tables in parts:
+        land(condition, tables)
+        state = utxo_log.stream_upsert_utxo_state(spark, root, f"{scratch}/out", fan=2)
+        files = {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(f"{scratch}/out/utxo_log") for f in fs if f.endswith(".parquet")}
+        assert written.items() <= files.items()  # older segments stay as they are
+        written = files
+    assert spark_rows(state) == spark_rows(utxo_state(Feed(spark, os.path.join(data_dir, "sf0.001"))))
+    log = utxo_log.UtxoLog(spark, f"{scratch}/out", 2)
+    assert log.live()[0][0] > 0
+    last = spark.read.parquet(log.path(0, len(parts) - 1))
+    log.append(spark.createDataFrame(last.collect(), last.schema), len(parts) - 1)  # a replayed micro-batch
+    assert spark_rows(log.state()) == spark_rows(state)
+
+
 def test_wire_numbers_and_ids(spark):
     payloads = ['{"amount": "000000000000000000000012"}', '{"amount": 7.0}', '{"amount": "12\\n"}', '{"amount": 18446744073709551615}', '{"amount": 7}']
     rows = [(k, "s", "receipt", p, None) for k, p in enumerate(payloads)]

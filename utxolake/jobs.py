@@ -37,6 +37,7 @@ from utxolake.sources.feed import Feed, read_table
 from utxolake.streaming import admission as ad
 from utxolake.streaming import lake_stream as ls
 from utxolake.streaming import upserts as up
+from utxolake.streaming import utxo_log as ul
 
 WINDOW = 40
 SPLIT_BYTES = 65536
@@ -374,7 +375,7 @@ def resume_export_after_stop(spark, root):
 
 
 def stream_upsert_utxo_state(spark, root):
-    return up.stream_upsert_utxo_state(spark, root, run_dir(spark, "stream_upsert_utxo_state"))
+    return ul.stream_upsert_utxo_state(spark, root, run_dir(spark, "stream_upsert_utxo_state"))
 
 
 def stream_upsert_relational(spark, root):

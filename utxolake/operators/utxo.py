@@ -81,8 +81,8 @@ _FIELDS = ["type", "amount", "asset_id", "to_address", "contract_id"]
 def partial_state(events: DataFrame) -> DataFrame:
     """Fold events into one partial state per utxo_id (binary ids, internal form).
 
-    The result has the same shape as its own input to :func:`merge_states`, so partial states
-    of different micro-batches can be folded again without going back to the events.
+    Partial states of different micro-batches can be folded again (see ``streaming.utxo_log``)
+    without going back to the events.
     """
     order = F.struct("block_height", "tx_index", "position")
     fields = F.struct(*_FIELDS, F.col("tx_id"), F.col("block_height"), F.col("tx_index"), F.col("position"))
@@ -94,19 +94,6 @@ def partial_state(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_states(states: DataFrame) -> DataFrame:
-    """Fold partial states (possibly several per utxo_id) into one per utxo_id."""
-
-    def order(side: str) -> Column:
-        return F.when(F.col(side).isNotNull(), F.struct(
-            F.col(f"{side}.block_height"), F.col(f"{side}.tx_index"), F.col(f"{side}.position")))
-
-    return states.groupBy("utxo_id").agg(
-        F.min_by("c", order("c")).alias("c"),
-        F.min_by("s", order("s")).alias("s"),
-    )
-
-
 def state_columns() -> list[Column]:
     def pick(field: str) -> Column:
         return F.when(F.col("c").isNotNull(), F.col(f"c.{field}")).otherwise(F.col(f"s.{field}"))

@@ -1,4 +1,4 @@
-"""Keeping the relational model and the UTXO state current from the feed streams.
+"""Keeping the relational model current from the feed streams.
 
 Every feed table is read as a stream and appended, exactly once, to a staging area partitioned by
 height bucket (``hb = block_height div HEIGHT_BUCKET``). A refresh stream over the union of the
@@ -215,12 +215,3 @@ def _predicates_from_uses(uses: DataFrame) -> DataFrame:
 def stream_upsert_relational(spark: SparkSession, feed_root: str, out_root: str, trigger: dict | None = None) -> DataFrame:
     """Maintain all seventeen relational tables from the five feed streams; returns row counts."""
     return ModelStream(spark, feed_root, out_root, list(TABLE_KEYS), list(STREAMED), trigger).run()
-
-
-def stream_upsert_utxo_state(spark: SparkSession, feed_root: str, out_root: str, trigger: dict | None = None) -> DataFrame:
-    """Maintain the UTXO state table from the transaction, status and block streams; returns the
-    final table."""
-    ms = ModelStream(spark, feed_root, out_root, ["utxos"], ["feed_blocks", "feed_transactions", "feed_statuses"],
-                     trigger)
-    ms.run()
-    return ms.table("utxos")
