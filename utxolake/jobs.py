@@ -39,9 +39,8 @@ from utxolake.streaming import lake_stream as ls
 from utxolake.streaming import upserts as up
 from utxolake.streaming import utxo_log as ul
 
-WINDOW = 40
-SPLIT_BYTES = 65536
-FILE_CAP_BYTES = 1 << 20
+BATCH = bt.DEFAULT_BATCH_SIZE
+MAX_BYTES = bt.DEFAULT_MAX_BYTES
 
 
 def _feed(spark: SparkSession, root: str) -> Feed:
@@ -330,20 +329,20 @@ def page_by_cursor(spark, root):
 
 
 # --------------------------------------------------------------------------- batching and audits
-def batch_manifest(spark, root):
-    return bt.batch_manifest(_feed(spark, root), WINDOW, -1)
+def batch_manifest(spark, root, batch_size=BATCH):
+    return bt.batch_manifest(_feed(spark, root), batch_size, -1)
 
 
-def assign_balanced_batches(spark, root):
+def assign_balanced_batches(spark, root, batch_size=BATCH):
     feed = _feed(spark, root)
     lo, hi = height_bounds(feed)
-    return bt.assign_balanced_batches(feed, lo, hi, WINDOW)
+    return bt.assign_balanced_batches(feed, lo, hi, batch_size)
 
 
-def split_batches_by_size(spark, root):
+def split_batches_by_size(spark, root, batch_size=BATCH, max_bytes=MAX_BYTES):
     feed = _feed(spark, root)
     lo, hi = height_bounds(feed)
-    return bt.split_batches_by_size(feed, lo, hi, WINDOW, SPLIT_BYTES)
+    return bt.split_batches_by_size(feed, lo, hi, batch_size, max_bytes)
 
 
 def find_height_gaps(spark, root):
@@ -356,22 +355,22 @@ def check_integrity(spark, root):
 
 # --------------------------------------------------------------------------- streaming
 def admit_contiguous(spark, root):
-    return ad.admit_contiguous_stream(spark, root, run_dir(spark, "admit_contiguous"), -1, WINDOW)
+    return ad.admit_contiguous_stream(spark, root, run_dir(spark, "admit_contiguous"))
 
 
-def tumble_by_height(spark, root):
-    return ad.tumble_by_height(_feed(spark, root), WINDOW, -1)
+def tumble_by_height(spark, root, batch_size=BATCH):
+    return ad.tumble_by_height(_feed(spark, root), batch_size, -1)
 
 
-def stream_export_lake(spark, root):
-    return ls.stream_export_lake(spark, root, run_dir(spark, "stream_export_lake"), -1, WINDOW)
+def stream_export_lake(spark, root, batch_size=BATCH):
+    return ls.stream_export_lake(spark, root, run_dir(spark, "stream_export_lake"), -1, batch_size)
 
 
-def resume_export_after_stop(spark, root):
+def resume_export_after_stop(spark, root, batch_size=BATCH):
     """Export one window, stop, then resume from the stored marker; returns the resumed run's files."""
     lake = run_dir(spark, "resume_export_after_stop")
-    ls.stream_export_lake(spark, root, lake, -1, WINDOW, max_windows=1)
-    return ls.resume_export_after_stop(spark, root, lake, -1, WINDOW)
+    ls.stream_export_lake(spark, root, lake, -1, batch_size, max_windows=1)
+    return ls.resume_export_after_stop(spark, root, lake, -1, batch_size)
 
 
 def stream_upsert_utxo_state(spark, root):
@@ -383,26 +382,26 @@ def stream_upsert_relational(spark, root):
 
 
 # --------------------------------------------------------------------------- lake files
-def backfill_export_range(spark, root):
+def backfill_export_range(spark, root, batch_size=BATCH, max_bytes=MAX_BYTES):
     feed = _feed(spark, root)
     lo, hi = height_bounds(feed)
-    return bf.backfill_export_range(feed, run_dir(spark, "backfill_export_range"), lo, hi, WINDOW, FILE_CAP_BYTES)
+    return bf.backfill_export_range(feed, run_dir(spark, "backfill_export_range"), lo, hi, batch_size, max_bytes)
 
 
-def write_range_files(spark, root):
-    return bf.write_range_files(_feed(spark, root), run_dir(spark, "write_range_files"), WINDOW, -1)
+def write_range_files(spark, root, batch_size=BATCH):
+    return bf.write_range_files(_feed(spark, root), run_dir(spark, "write_range_files"), batch_size, -1)
 
 
 def hourly_partitioned_export(spark, root):
     return bf.hourly_partitioned_export(_feed(spark, root), run_dir(spark, "hourly_partitioned_export"))
 
 
-def lake_read_back(spark, root):
+def lake_read_back(spark, root, batch_size=BATCH):
     """Backfill the whole feed, then read the receipts of the middle half of the heights back."""
     feed = _feed(spark, root)
     lo, hi = height_bounds(feed)
     lake = run_dir(spark, "lake_read_back")
-    bf.backfill_export_range(feed, lake, lo, hi, WINDOW)
+    bf.backfill_export_range(feed, lake, lo, hi, batch_size)
     q = (hi - lo) // 4
     return bf.lake_read_back(spark, lake, lo + q, hi - q)
 

@@ -238,7 +238,7 @@ def coin_addresses_by_day(feed: Feed) -> DataFrame:
     return both.join(_block_days(feed), "block_height", "inner").select("day", "address")
 
 
-def approx_daily_active_addresses(feed: Feed, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_addresses(feed: Feed, rsd: float = 0.005) -> DataFrame:
     """Distinct coin addresses per day, estimated with HyperLogLog++ (relative error ``rsd``).
 
     The sketch is merged map-side, so a day's addresses are never gathered in one task.
@@ -248,17 +248,25 @@ def approx_daily_active_addresses(feed: Feed, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_receipt_amount_quantiles(feed: Feed, accuracy: int = 10000) -> DataFrame:
-    """Median and 99th percentile of receipt amounts per kind, from a mergeable quantile sketch.
+    """Median and 99th percentile of receipt amounts per kind, as amounts that occur in the group.
 
-    ``percentile_approx`` keeps a bounded summary per group and partition (rank error about
-    1 / accuracy) and always returns a value that occurs in the group.
+    A mergeable sketch finds each quantile with a rank error of about 1 / ``accuracy``, but only as a double, which up to
+    2,048 different amounts near 2^64 share. The amounts with that double are then counted exactly, and the one at the wanted rank is taken.
     """
+    shares = (0.5, 0.99)
     rec = feed.paired_receipts(["receipt_type", "amount"]).where(F.col("amount").isNotNull())
-    return rec.groupBy(receipt_type().alias("receipt_type")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("amount", 0.5, accuracy).cast("decimal(20,0)").alias("p50"),
-        F.percentile_approx("amount", 0.99, accuracy).cast("decimal(20,0)").alias("p99"),
-    )
+    rec = rec.select(receipt_type().alias("receipt_type"), "amount", F.col("amount").cast("double").alias("rough"))
+    sketch = rec.groupBy("receipt_type").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("rough", shares, accuracy).alias("marks"))
+    marks = sketch.select("receipt_type", "n", F.posexplode("marks").alias("k", "mark"))  # two rows for each of thirteen kinds
+    keys = ["receipt_type", "n", "k"]
+    near = rec.join(F.broadcast(marks), "receipt_type").where("rough <= mark")
+    counts = near.groupBy(*keys, F.when(F.col("rough") == F.col("mark"), F.col("amount")).alias("amount")).agg(F.count(F.lit(1)).alias("rows"))
+    upto = F.sum("rows").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("amount")))
+    rank = F.ceil(F.col("n") * F.element_at(F.array(*map(F.lit, shares)), F.col("k") + 1))
+    found = counts.select(*keys, "amount", (upto >= rank).alias("reached")).groupBy(*keys).agg(
+        F.coalesce(F.min(F.when(F.col("reached"), F.col("amount"))), F.max("amount")).alias("amount"))
+    of = lambda k: F.max(F.when(F.col("k") == k, F.col("amount")))
+    return found.groupBy("receipt_type", "n").agg(of(0).alias("p50"), of(1).alias("p99"))
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -213,19 +213,19 @@ def first_missing_height(heights: DataFrame, after_height: int) -> int:
 
 
 # --------------------------------------------------------------------------- reference SQL
-# DuckDB statements of the standard jobs (window of 40 heights, resume height -1).
+# DuckDB statements of the standard jobs (batches of 3600 heights, resume height -1).
 BATCH_MANIFEST_SQL = """
 SELECT batch, min(height) AS first_height, max(height) AS last_height, count(*) AS block_count,
-       count(*) = 40 AS "full",
-       'v1/mainnet/blocks/' || lpad(CAST(batch * 40 AS VARCHAR), 10, '0') || '-'
-         || lpad(CAST(batch * 40 + 39 AS VARCHAR), 10, '0') || '.avro' AS blocks_key
-FROM (SELECT DISTINCT height, CAST(floor(height / 40) AS BIGINT) AS batch FROM feed_blocks WHERE height > -1)
+       count(*) = 3600 AS "full",
+       'v1/mainnet/blocks/' || lpad(CAST(batch * 3600 AS VARCHAR), 10, '0') || '-'
+         || lpad(CAST(batch * 3600 + 3599 AS VARCHAR), 10, '0') || '.avro' AS blocks_key
+FROM (SELECT DISTINCT height, CAST(floor(height / 3600) AS BIGINT) AS batch FROM feed_blocks WHERE height > -1)
 GROUP BY batch
 """
 
 ASSIGN_BALANCED_BATCHES_SQL = """
 WITH b AS (SELECT min(height) AS lo, max(height) AS hi FROM feed_blocks),
-n AS (SELECT lo, hi, (hi - lo + 1 + 39) // 40 AS k FROM b),
+n AS (SELECT lo, hi, (hi - lo + 1 + 3599) // 3600 AS k FROM b),
 w AS (SELECT lo, hi, (hi - lo + 1 + k - 1) // k AS width FROM n)
 SELECT DISTINCT h.height,
        CAST(lo + ((h.height - lo) // width) * width AS BIGINT) AS batch_start,

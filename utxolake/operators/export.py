@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from utxolake.functions import vocab
 from utxolake.functions.exprs import (
@@ -31,7 +32,8 @@ from utxolake.operators.normalize import (
     policy_columns,
     size_columns,
 )
-from utxolake.sources.feed import Feed
+from utxolake.schemas import FEED_SCHEMAS
+from utxolake.sources.feed import Feed, table_path
 
 LAKE_TABLES = ("blocks", "transactions", "receipts")
 
@@ -71,7 +73,8 @@ def export_block_headers(feed: Feed) -> DataFrame:
     """Block headers with lineage: the file each kept row came from, fields that did not fit the
     fixed schema (``rescuedData``) and the job's processing times in Unix milliseconds."""
     blocks = feed.blocks(["block_id", "header"], with_source_file=True)
-    rescued = _rescued_columns(feed)
+    rescued = _rescued(feed)
+    blocks = blocks.withColumn("rescuedData", F.lit(None).cast("string")) if rescued is None else blocks.join(rescued, "height", "left")
     h = "header"
     now_ms = F.unix_millis(F.current_timestamp())
     return blocks.select(
@@ -89,44 +92,25 @@ def export_block_headers(feed: Feed) -> DataFrame:
         F.col(f"{h}.transactions_count").cast("bigint").alias("transactionsCount"),
         F.col(f"{h}.transactions_root").alias("transactionsRoot"),
         block_version(f"{h}.version").alias("version"),
-        rescued.alias("rescuedData"),
+        "rescuedData",
         now_ms.alias("updatedAt"),
         now_ms.alias("ingestedAt"),
         F.col("source_file_path").alias("sourceFilePath"),
     )
 
 
-def _rescued_columns(feed: Feed) -> Column:
-    """Top-level block columns present in the landed files but not in the fixed schema.
-
-    The fixed schema drops them on read, so they are reported as text only when the files carry
-    any; with none, the column is null. Only file metadata is inspected here.
-    """
+def _rescued(feed: Feed) -> DataFrame | None:
+    """height, rescuedData: the values of landed block columns that the fixed schema has no place for,
+    as JSON text; None if the files hold no such columns. The earliest delivery counts."""
     if feed.root is None:
-        return F.lit(None).cast("string")
-    from utxolake.sources.feed import table_path
-    from utxolake.schemas import FEED_SCHEMAS
-
-    landed = feed.spark.read.parquet(table_path(feed.root, "feed_blocks")).schema.fieldNames()
-    fixed = {part.strip().split(" ")[0] for part in _top_level(FEED_SCHEMAS["feed_blocks"])}
-    extra = [c for c in landed if c not in fixed]
+        return None
+    landed = feed.spark.read.parquet(table_path(feed.root, "feed_blocks"))
+    known = StructType.fromDDL(FEED_SCHEMAS["feed_blocks"]).fieldNames()
+    extra = [c for c in landed.columns if c not in known]
     if not extra:
-        return F.lit(None).cast("string")
-    return F.lit(",".join(extra))
-
-
-def _top_level(ddl: str) -> list[str]:
-    parts, depth, cur = [], 0, ""
-    for ch in ddl:
-        depth += ch == "<"
-        depth -= ch == ">"
-        if ch == "," and depth == 0:
-            parts.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    parts.append(cur)
-    return parts
+        return None
+    values = F.when(F.coalesce(*[F.col(c).cast("string") for c in extra]).isNotNull(), F.to_json(F.struct(*extra)))
+    return landed.groupBy("height").agg(F.min_by(F.struct(values.alias("text")), "received_at").alias("kept")).select("height", F.col("kept.text").alias("rescuedData"))
 
 
 def block_context(feed: Feed) -> DataFrame:

@@ -88,20 +88,20 @@ def tumble_by_height(feed: Feed, batch_size: int = DEFAULT_BATCH_SIZE, after_hei
 
 
 # --------------------------------------------------------------------------- reference SQL
-# Full windows of 40 admitted heights after resume height -1.
+# Full windows of 3600 admitted heights after resume height -1.
 TUMBLE_BY_HEIGHT_SQL = with_feed("""
 h AS (SELECT DISTINCT height FROM feed_blocks WHERE height > -1),
 stop AS (SELECT CASE WHEN 0 NOT IN (SELECT height FROM h) THEN 0
                      ELSE (SELECT min(height + 1) FROM h WHERE height + 1 NOT IN (SELECT height FROM h)) END AS s),
 admitted AS (SELECT height FROM h, stop WHERE height < stop.s),
-win AS (SELECT CAST(floor(height / 40) AS BIGINT) AS w, count(*) AS blocks FROM admitted GROUP BY 1
-        HAVING count(*) = 40),
-tx AS (SELECT CAST(floor(block_height / 40) AS BIGINT) AS w, count(*) AS n FROM paired
+win AS (SELECT CAST(floor(height / 3600) AS BIGINT) AS w, count(*) AS blocks FROM admitted GROUP BY 1
+        HAVING count(*) = 3600),
+tx AS (SELECT CAST(floor(block_height / 3600) AS BIGINT) AS w, count(*) AS n FROM paired
        WHERE block_height IN (SELECT height FROM admitted) GROUP BY 1),
-rc AS (SELECT CAST(floor(block_height / 40) AS BIGINT) AS w, count(*) AS n FROM paired_recs
+rc AS (SELECT CAST(floor(block_height / 3600) AS BIGINT) AS w, count(*) AS n FROM paired_recs
        WHERE block_height IN (SELECT height FROM admitted) GROUP BY 1)
 """) + """
-SELECT win.w AS "window", win.w * 40 AS start_height, win.w * 40 + 39 AS end_height, win.blocks,
+SELECT win.w AS "window", win.w * 3600 AS start_height, win.w * 3600 + 3599 AS end_height, win.blocks,
        coalesce(tx.n, 0) AS transactions, coalesce(rc.n, 0) AS receipts
 FROM win LEFT JOIN tx ON tx.w = win.w LEFT JOIN rc ON rc.w = win.w
 """
