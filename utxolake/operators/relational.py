@@ -81,7 +81,7 @@ def blocks_table(feed: Feed) -> DataFrame:
         hex_text(F.when(genesis, F.col("consensus.transactions_root"))).alias("consensus_transactions_root"),
         block_time.alias("block_time"),
         F.current_timestamp().alias("created_at"),
-        F.when(F.abs(delay_ms) < F.lit(2**31), delay_ms.cast("int")).alias("block_propagation_ms"),
+        delay_ms.alias("block_propagation_ms"),
     )
 
 
