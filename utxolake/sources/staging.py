@@ -7,12 +7,21 @@ from pyspark.sql import DataFrame
 from utxolake.session import run_dir
 
 
+#: Removes a query's shuffle files when it ends, not when the driver collects its garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet under ``spark.checkpoint.dir`` and returns the table read back.
 
     Later steps start from these files, so they neither recompute ``df`` nor depend on blocks that
-    a lost executor held.
+    a lost executor held. What was shuffled to make the table is not needed any more and frees its disk.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
