@@ -22,7 +22,7 @@ def test_sources_reach_their_weights(spark, documents):
 
 
 def test_counts_follow_a_poisson_distribution(spark, documents):
-    for rate, spread in ((0.4, 0.4), (3.0, 3.0), (90.5, mixing.DRAWN_RATE + 0.5)):
+    for rate, spread in ((0.4, 0.4), (3.0, 3.0), (90.5, 90.5)):
         rows = [(k, "a", "one") for k in range(4000)] + [(-1, "a" * int(4000 * rate * 9), "other")]
         weights = spark.createDataFrame([("one", rate * 4000), ("other", 4000 + len(rows[-1][1]) - rate * 4000)], "source string, weight double")
         counts = mixing.mix(documents(rows), weights).where("source = 'one'").groupBy("doc_id").count()

@@ -96,7 +96,7 @@ def test_odd_rows(spark, documents):
     long = " ".join(map(str, range(50)))
     rows = [(1, long), (1, long), (None, long + " x"), (None, None), (2, "a b"), (2, "a c")]
     got = sorted((r["doc_id"] or 0, r["text"] or "", r["n_removed"]) for r in remove_repeated_words(documents(rows), 10).collect())
-    assert got == [(0, "", 0), (0, "x", 50), (1, "", 50), (1, "", 50), (2, "a b", 0), (2, "a c", 0)]
+    assert got == [(0, "", 0), (0, " x", 50), (1, "", 50), (1, "", 50), (2, "a b", 0), (2, "a c", 0)]
     assert remove_repeated_words(documents([]), 10).count() == remove_repeated_bytes(documents([]), 10).count() == 0
 
 
@@ -109,3 +109,11 @@ def test_automaton():
         for t in texts:
             want = [max((b - a for a in range(b) if seen[t[a:b]] > 1), default=0) for b in range(1, len(t) + 1)]
             assert list(automaton.repeated_endings(t)) == want
+
+
+def test_line_breaks_stay(documents):
+    """Only the repeated words go, not the layout around them."""
+    shared = " ".join(f"w{k}" for k in range(12))
+    texts = [f"def f():\n    return 1\n\n{shared}\n\tend  of it\n", f"other\n{shared}"]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_words(documents(list(enumerate(texts))), 10).collect()}
+    assert got == {0: "def f():\n    return 1\n\n\n\tend  of it\n", 1: "other\n"}

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from utxolake.llm.storage import stage
+from utxolake.sources.staging import stage
 
-#: The part of a rate above this is repeated exactly; only the rest is drawn.
+#: A higher rate is drawn as the sum of several counts with equal means of at most this.
 DRAWN_RATE = 32
 
 
@@ -54,13 +54,17 @@ def mix(documents: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
     Rows that are equal in ``doc_id`` and ``text`` get the same count. A null source is a source of its own.
     A column named ``copy`` is replaced.
     """
-    rates = repetition_rates(documents, weights).withColumn("sure", F.greatest(F.floor("rate") - DRAWN_RATE, F.lit(0)))
-    rates = stage(rates.select(F.col("source").alias("_source"), "sure", _cumulative(F.col("rate") - F.col("sure")).alias("upto")), "rates")
-    uniform = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) * F.lit(2.0**-53)
-    columns = [F.col(c) for c in documents.columns if c != "copy"]
-    counted = documents.join(rates, documents["source"].eqNullSafe(rates["_source"])).select(
-        *columns, uniform.alias("_u"), "sure", "upto").select(
-        *columns, (F.col("sure") + F.size(F.filter("upto", lambda p: p <= F.col("_u")))).cast("int").alias("_count"))
-    copies = counted.where("_count > 0").select(*columns, F.posexplode(F.expr("array_repeat(true, _count)")).alias("copy", "_"))
-    place = F.xxhash64("doc_id", "copy", F.lit(seed + 1), "text")
-    return copies.withColumn("_", place).repartition("_").sortWithinPartitions("_").drop("_")
+    rates = repetition_rates(documents, weights).withColumn("draws", F.greatest(F.ceil(F.col("rate") / DRAWN_RATE), F.lit(1)).cast("int"))
+    rates = stage(rates.select(F.col("source").alias("of"), "draws", _cumulative(F.col("rate") / F.col("draws")).alias("upto")), "rates")
+    row = F.struct(*[c for c in documents.columns if c != "copy"]).alias("row")
+    rows = documents.select(row, F.xxhash64("doc_id", "text", F.lit(seed)).alias("hash"))
+
+    def drawn(k: Column) -> Column:
+        own = F.when(k == 0, F.col("hash")).otherwise(F.xxhash64("hash", k))
+        return F.size(F.filter("upto", lambda p: p <= F.shiftrightunsigned(own, 11) * F.lit(2.0**-53)))
+
+    count = F.aggregate(F.sequence(F.lit(0), F.col("draws") - 1), F.lit(0), lambda total, k: total + drawn(k))
+    counted = rows.join(rates, F.col("row.source").eqNullSafe(F.col("of"))).select("row", count.alias("count"))
+    copies = counted.where("count > 0").select("row", F.posexplode(F.expr("array_repeat(true, count)")).alias("copy", "place"))
+    place = F.xxhash64("row.doc_id", "copy", F.lit(seed + 1), "row.text")
+    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").select("row.*", "copy")

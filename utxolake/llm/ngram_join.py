@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from utxolake.llm.components import components
 from utxolake.llm.passages import common_grams, first_bits, keyed
-from utxolake.llm.storage import stage
 from utxolake.llm.text import Piece, Sums, mixed, pieces, rows_of, signed, words
+from utxolake.operators.graph import components
+from utxolake.sources.staging import stage
 
 
 #: Documents whose full rows are needed are marked in a table of this many bits, by hash, so that texts need no
@@ -151,7 +151,7 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     texts = keyed(documents.where("doc_id is not null").select("doc_id", "text")).select("id", "mark", "text")
     sets = stage(_sets(texts, n, percent), "gram_sets")
     alike = stage(sets.groupBy("set1", "set2").agg(F.min(F.struct("id", "mark", "size", "head")).alias("first")), "distinct_sets")
-    heads = alike.select("first.id", "first.mark", "first.size", F.posexplode("first.head").alias("at", "gram"))
+    heads = alike.select("first.id", "first.mark", "first.size", F.posexplode("first.head").alias("at", "gram")).repartition("gram")  # shuffled once for both uses
     leaders = heads.groupBy("gram").agg(F.count("*").alias("rows"), F.min(F.struct("at", "size", "id", "mark")).alias("other"))
     columns = stage(heads.join(leaders.where("rows > 1").drop("rows"), "gram"), "columns")
     a, b = F.struct("id", "mark", "size").alias("a"), F.struct("other.id", "other.mark", "other.size").alias("b")
@@ -182,6 +182,6 @@ def with_components(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     documents = documents.drop("n_shingles", "component_id")
     links = link_documents(documents, n, percent).dropDuplicates(["id", "mark"]).select(
         F.col("id").alias("_id"), F.col("mark").alias("_mark"), "size", "component")
-    joined = documents.withColumn("_m", F.hash("text", F.isnull("doc_id"))).join(
-        links, (F.col("doc_id") == F.col("_id")) & (F.col("_m") == F.col("_mark")), "left")
-    return joined.select(*documents.columns, F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.hash("text", F.isnull("doc_id")).alias("_m"))
+    joined = rows.join(links, (F.col("row.doc_id") == F.col("_id")) & (F.col("_m") == F.col("_mark")), "left")
+    return joined.select("row.*", F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component", "row.doc_id").alias("component_id"))

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from utxolake.llm.storage import stage
 from utxolake.llm.text import Piece, Sums, byte_codes, pieces, signed, words
+from utxolake.sources.staging import stage
 
 #: Common grams are remembered by their first bits; false hits only change which anchor is chosen.
 COMMON_BITS, COMMON_GRAMS, COMMON_FROM = 22, 40_000, 200
@@ -200,10 +200,12 @@ def merged(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """Adds ``spans`` to each row, null where nothing is repeated."""
-    own = spans.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), F.col("spans").alias("_spans"))
-    named = documents.withColumns({"_i": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_m": F.hash("text", F.isnull("doc_id"))})
-    return named.join(own, (F.col("_i") == F.col("_id")) & (F.col("_m") == F.col("_mark")), "left").select(*documents.columns, "_spans")
+    """Adds the spans to each row as its last column, null where nothing is repeated."""
+    name = "spans"
+    while name in map(str.lower, documents.columns):
+        name = f"_{name}"
+    key = keyed(documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "text")).select("row", "id", "mark")
+    return key.join(spans, ["id", "mark"], "left").select("row.*", F.col("spans").alias(name))
 
 
 def span_arrays(column: pa.Array) -> Iterator[np.ndarray | None]:

@@ -142,28 +142,23 @@ def repeated_words(documents: DataFrame, width: int, keep_first: bool = False) -
     return repeated_spans(documents, Windows(width, max(1, min(8, width // 3)), True), shared_words(width, keep_first), keep_first)
 
 
-def _kept_words(text: bytes, spans: np.ndarray | None) -> tuple[list[bytes], int]:
-    """The words outside all spans, and the number of all words."""
+def _cut(text: bytes, spans: np.ndarray | None) -> tuple[bytes, int]:
+    """What stands outside all spans, with its spaces and line breaks, and the number of words removed."""
     if spans is None:
-        kept = text.split()
-        return kept, len(kept)
-    first, end = merged(spans)
-    kept, total, at = [], 0, 0
-    for a, b in zip(first.tolist(), end.tolist()):
-        before = text[at:a].split()
-        kept += before
-        total += len(before) + len(text[a:b].split())
+        return text, 0
+    kept, removed, at = [], 0, 0
+    for a, b in zip(*(x.tolist() for x in merged(spans))):
+        kept.append(text[at:a])
+        removed += len(text[a:b].split())
         at = b
-    rest = text[at:].split()
-    return kept + rest, total + len(rest)
+    return b"".join([*kept, text[at:]]), removed
 
 
 def remove_repeated_words(documents: DataFrame, width: int = 35, keep_first: bool = False) -> DataFrame:
     """Takes out of ``text`` every word covered by ``width`` words that also start anywhere else.
 
     All copies go, also within one document; with ``keep_first`` the one with the lowest ``doc_id``, and there the first,
-    stays. A missing ``doc_id`` counts as 0. The words that stay are joined by single spaces where something
-    was removed; other texts, null ones included, stay as they are. Adds ``n_words`` and ``n_removed``, in place of columns
+    stays. A missing ``doc_id`` counts as 0. All else stays as it is, spaces, line breaks and null texts included. Adds ``n_words`` and ``n_removed``, in place of columns
     of these names. Rows with equal ``doc_id`` and text are copies of each other,
     but have no order: with ``keep_first`` they keep the same words.
     """
@@ -174,9 +169,10 @@ def remove_repeated_words(documents: DataFrame, width: int = 35, keep_first: boo
         for batch in batches:
             texts, counts = [], []
             for text, spans in zip(batch.column(place), span_arrays(batch.column(batch.num_columns - 1))):
-                kept, total = _kept_words((text.as_py() or "").encode(), spans)
-                texts.append(text.as_py() if spans is None else b" ".join(kept).decode())
-                counts.append((total, total - len(kept)))
+                whole = (text.as_py() or "").encode()
+                kept, removed = _cut(whole, spans)
+                texts.append(text.as_py() if spans is None else kept.decode())
+                counts.append((len(whole.split()), removed))
             columns = batch.columns[:-1]
             columns[place] = pa.array(texts, batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(
