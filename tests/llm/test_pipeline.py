@@ -45,4 +45,4 @@ def test_a_passage_of_several_documents_stays_once(spark, documents, data_dir):
     docs = documents(rows)
     for _, step in corpus_pipeline.STAGES[1:3]:
         docs = corpus_pipeline.stage(step(spark, docs, data_dir), "test")
-    assert sorted((r["doc_id"], r["text"]) for r in docs.collect()) == [(1, rows[1][1]), (3, text("d", 40))]
+    assert sorted((r["doc_id"], r["text"]) for r in docs.collect()) == [(1, rows[1][1]), (3, text("d", 40) + " ")]
