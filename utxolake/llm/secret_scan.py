@@ -13,7 +13,7 @@ from functools import lru_cache
 from math import log2
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A name that announces a credential, and its value. Looking at the first letter alone rules out most places quickly.
@@ -44,7 +44,10 @@ _SPAN = "array<struct<kind: string, start: int, end: int, bits: double>>"
 def common_words(documents: DataFrame, most: int = 20_000) -> dict[str, int]:
     """The ``most`` most frequent words of three to ``LONGEST_WORD`` small letters in all texts, with their rank from 1."""
     words = documents.select(F.explode(F.regexp_extract_all("text", F.lit("[a-z]{3,}"), F.lit(0))).alias("word")).where(F.length("word") <= LONGEST_WORD)
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).select("word").collect()
+    # Each of a few groups is cut to its own first words, so that few rows are left for the driver to merge.
+    group = Window.partitionBy(F.pmod(F.xxhash64("word"), F.lit(16))).orderBy(F.desc("count"), "word")
+    counted = words.groupBy("word").count().withColumn("place", F.row_number().over(group)).where(F.col("place") <= most)
+    top = counted.orderBy(F.desc("count"), "word").limit(most).select("word").collect()
     return {r.word: rank for rank, r in enumerate(top, 1)}
 
 
