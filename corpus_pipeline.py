@@ -24,14 +24,16 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group linked by four fifths of their runs of five words: the one with the lowest ``doc_id``.
 
-    Rows are told apart by number, so those that share a ``doc_id`` or have none are grouped like all others.
+    Rows are told apart by a hash of ``doc_id`` and text, so those that share a ``doc_id`` or have none are grouped like
+    all others, and texts need not be written again to keep their numbers.
     """
-    rows = stage(docs.dropDuplicates(["doc_id", "text"]).withColumn("_row", F.monotonically_increasing_id()), "distinct_rows")
+    rows = docs.withColumn("_row", F.xxhash64(F.isnull("doc_id"), "doc_id", "text"))
     links = ngram_join.link_documents(rows.select(F.col("_row").alias("doc_id"), "text"), 5, 80)
-    groups = stage(links.select(F.col("id").alias("_row"), "component"), "groups")
+    groups = links.select(F.col("id").alias("_row"), "component").distinct()
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
     first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component").agg(F.min(place).alias("first")).select("first._row")
-    return rows.join(groups.join(first, "_row", "left_anti"), "_row", "left_anti").drop("_row")
+    others = stage(groups.join(first, "_row", "left_anti").select("_row"), "near_copies")
+    return rows.join(others, "_row", "left_anti").dropDuplicates(["doc_id", "text"]).drop("_row")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

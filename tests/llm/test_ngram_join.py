@@ -1,11 +1,13 @@
 """Links and components against a comparison of all pairs."""
 
+import os
 import random
 import re
+import uuid
 
 import pytest
 
-from utxolake.llm import passages
+from utxolake.llm import ngram_join, passages
 from utxolake.llm.ngram_join import with_components
 from utxolake.operators.graph import components
 
@@ -72,3 +74,23 @@ def test_components(spark):
     own = reach(nodes, links)
     got = dict(map(tuple, components(spark.createDataFrame(links, "high long, low long")).collect()))
     assert got == {n: own[n] for link in links for n in link if link[0] != link[1]}
+
+
+@pytest.mark.parametrize("block", [300, 1 << 19])
+def test_a_row_travels_once_for_its_cluster(spark, documents, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "_BLOCK", block)
+    texts = near_copies(random.Random(8))
+    got = with_components(documents(list(texts.items())), 3, 80).select("doc_id", "n_shingles", "component_id")
+    assert sorted(map(tuple, got.collect())) == brute_force(texts, 3, 80)[0]
+    row = lambda k: {"id": k, "mark": 0, "size": 100}
+    pairs = [(row(a), row(b)) for first in (0, 20) for b in range(first, first + 20) for a in range(b + 1, first + 20)]
+    placed = ngram_join._in_blocks(spark.createDataFrame(pairs, "a struct<id: long, mark: int, size: int>, b struct<id: long, mark: int, size: int>")).collect()
+    sent = {(r["block"], end["id"]) for r in placed for end in (r["a"], r["b"])}
+    assert len(placed) == len(pairs) and (len(sent) == 40 if block > 4000 else 40 < len(sent) < 2 * len(pairs))
+
+
+def test_only_the_result_stays_on_disk(spark, documents, monkeypatch, scratch):
+    monkeypatch.setattr("utxolake.sources.staging.run_dir", lambda _, name: f"{scratch}/{name}-{uuid.uuid4().hex}")
+    links = ngram_join.link_documents(documents([(1, "a b c d"), (2, "a b c d"), (3, "e f g h")]), 2, 80)
+    assert [name.split("-")[0] for name in os.listdir(scratch)] == ["link_documents"]
+    assert sorted((r["id"], r["component"]) for r in links.collect()) == [(1, 1), (2, 1), (3, 3)]

@@ -2,14 +2,17 @@
 
 The overlap of all documents is the product of the document-by-n-gram matrix with its transpose. Sizes bound what
 has to be multiplied: with its n-grams in one global order, rare ones first, a document of n n-grams can only reach
-a partner through its first n - ceil(t n) + 1 columns (its *head*). The product is taken in blocks:
+a partner through its first n - ceil(t n) + 1 columns, and shares k columns with it in the first n - ceil(t n) + k
+(its *head*). The product is taken in blocks:
 
 1. Documents with equal sets are one row.
 2. Within a column of the heads, every row is paired with the column's leader, the row that has it earliest.
    Sizes and positions rule out nearly all pairs that do not link; the others are multiplied out in full.
-3. Rows of one column that are still in different components are paired with each other, in the same way.
+3. Rows of one column that are still in different components are paired with each other, in the same way, if
+   their heads share k columns.
 
-So a large group of near copies costs a pair for each member and not for each two of them.
+So a large group of near copies costs a pair for each member and not for each two of them. Rows are multiplied out
+cluster by cluster, so that a row travels once for its cluster and not once for each of its pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql.types import LongType
 from utxolake.llm.passages import common_grams, first_bits, keyed
 from utxolake.llm.text import Piece, Sums, mixed, pieces, rows_of, signed, words
 from utxolake.operators.graph import components
-from utxolake.sources.staging import stage
+from utxolake.sources.staging import frees_tables, stage
 
 
 #: Documents whose full rows are needed are marked in a table of this many bits, by hash, so that texts need no
@@ -34,6 +37,10 @@ from utxolake.sources.staging import stage
 _SLOTS = 1 << 23
 #: Classes of grams, by hash, whose counts bound an overlap.
 _CLASSES = 256
+#: Columns that the heads of two documents share if they link, unless their sets are smaller.
+_SHARED = 8
+#: Grams that are multiplied out together; larger clusters are cut into parts of this size.
+_BLOCK = 1 << 19
 
 
 def gram_sets(piece: Piece, n: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +86,7 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
                     continue
                 names = [np.add.reduceat(mixed(grams * np.uint64(k)), offsets[rows]) for k in (1, 0x9E3779B97F4A7C15)]
                 size, counts = size[rows], _class_counts(grams, offsets)[rows]
-                head = size - -(-percent * size // 100) + 1
+                head = np.minimum(size, size - -(-percent * size // 100) + _SHARED)
                 ends = np.cumsum(head)
                 at = np.arange(ends[-1]) + np.repeat(offsets[rows] - ends + head, head)
                 heads = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(signed(grams[at])))
@@ -91,9 +98,9 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return texts.mapInArrow(found, "id long, mark int, size int, set1 long, set2 long, head array<long>, counts binary")
 
 
-def _may_link(percent: int) -> Column:
-    """Whether the sizes, and the places ``at`` of a common gram, leave room for enough overlap."""
-    room = F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at"))
+def _may_link(percent: int, before: int = 0) -> Column:
+    """Whether the sizes, and the places ``at`` of a common gram after up to ``before`` others, leave room for enough overlap."""
+    room = before + F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at"))
     return (100 + percent) * room >= percent * (F.col("size") + F.col("other.size"))
 
 
@@ -104,6 +111,36 @@ def _most_overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(np.minimum(a, b).sum(axis=1, dtype=np.int64))
 
 
+def _overlaps(pairs: pa.Table, rows: pa.Table) -> pa.Table:
+    """Adds to each pair how many grams its two rows share."""
+    lists = pa.concat_arrays(rows["grams"].chunks)
+    offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    grams = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+    place = {key: k for k, key in enumerate(zip(rows["id"].to_pylist(), rows["mark"].to_pylist()))}
+    a, b = (np.array([place[x["id"], x["mark"]] for x in pairs[c].to_pylist()]) for c in ("a", "b"))
+    overlap, marked, last = np.zeros(len(a), np.int64), np.zeros(len(grams), bool), None
+    for k in np.argsort(b, kind="stable"):
+        if b[k] != last:
+            marked[:] = False
+            last = b[k]
+            marked[grams[offsets[last] : offsets[last + 1]]] = True
+        overlap[k] = np.count_nonzero(marked[grams[offsets[a[k]] : offsets[a[k] + 1]]])
+    return pa.table({"high": pa.array(pairs["a"].combine_chunks().field("id")), "low": pairs["b"].combine_chunks().field("id"),
+                     "sizes": pa.array([x["size"] + y["size"] for x, y in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())], pa.int64()), "overlap": overlap})
+
+
+def _in_blocks(pairs: DataFrame) -> DataFrame:
+    """Adds ``block`` to each pair: the same for the pairs of a cluster, or of two parts of a large one."""
+    clusters = components(pairs.select(F.col("a.id").alias("high"), F.col("b.id").alias("low")))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("end")).distinct()
+    known = ends.join(clusters, F.col("end.id") == F.col("node"), "left").select("end", F.coalesce("component", "end.id").alias("cluster"))
+    sizes = stage(known.groupBy("cluster").agg(F.sum("end.size").alias("grams")), "clusters")
+    blocks = -(-(sizes.agg(F.sum("grams")).first()[0] or 1) // _BLOCK)
+    placed = pairs.join(clusters, F.col("a.id") == F.col("node"), "left").withColumn("cluster", F.coalesce("component", "a.id")).join(sizes, "cluster")
+    part = [F.pmod(F.xxhash64(f"{c}.id", f"{c}.mark"), F.ceil(F.col("grams") / _BLOCK)) for c in ("a", "b")]
+    return placed.select("a", "b", F.pmod(F.xxhash64("cluster", F.least(*part), F.greatest(*part)), F.lit(blocks)).alias("block"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b: id, mark, size) that overlap enough, as edges ``high, low``.
 
@@ -121,26 +158,27 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(signed(grams)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), lists], ["id", "mark", "grams"])
 
-    def with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-        for c in ("a", "b"):
-            own = rows.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), F.col(column).alias(f"{c}_{column}"))
-            pairs = pairs.join(own, (F.col(f"{c}.id") == F.col("_id")) & (F.col(f"{c}.mark") == F.col("_mark"))).drop("_id", "_mark")
-        return pairs
-
-    def enough(overlap: Column) -> Column:
-        return 100 * overlap >= percent * (F.col("a.size") + F.col("b.size") - overlap)
+    def enough(overlap: Column, sizes: Column) -> Column:
+        return 100 * overlap >= percent * (sizes - overlap)
 
-    pairs = stage(with_both(pairs, sets, "counts").where(enough(_most_overlap("a_counts", "b_counts"))).select("a", "b"), "open_pairs")
+    near = pairs
+    for c in ("a", "b"):
+        own = sets.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), F.col("counts").alias(f"{c}_counts"))
+        near = near.join(own, (F.col(f"{c}.id") == F.col("_id")) & (F.col(f"{c}.mark") == F.col("_mark"))).drop("_id", "_mark")
+    near = stage(near.where(enough(_most_overlap("a_counts", "b_counts"), F.col("a.size") + F.col("b.size"))).select("a", "b"), "open_pairs")
+    near = stage(_in_blocks(near), "blocks")
+    ends = near.select("block", F.explode(F.array("a", "b")).alias("end")).select(F.col("block").alias("within"), "end.id", "end.mark").distinct()
     slot = F.pmod(F.hash("id", "mark"), F.lit(_SLOTS)).alias("slot")
-    slots = pairs.select("a.id", "a.mark").union(pairs.select("b.id", "b.mark")).select(slot).distinct().toArrow().column("slot").to_numpy()
+    slots = ends.select(slot).distinct().toArrow().column("slot").to_numpy()
     chosen = np.zeros(_SLOTS, bool)
     chosen[slots] = True
     chosen = np.packbits(chosen)
-    rows = stage(texts.select("id", "mark", "text", slot).mapInArrow(found, "id long, mark int, grams array<long>"), "gram_rows")
-    linked = with_both(pairs, rows, "grams").where(enough(F.size(F.array_intersect("a_grams", "b_grams"))))
-    return linked.select(F.col("a.id").alias("high"), F.col("b.id").alias("low"))
+    rows = texts.select("id", "mark", "text", slot).mapInArrow(found, "id long, mark int, grams array<long>").join(ends, ["id", "mark"])
+    overlaps = near.groupBy("block").cogroup(rows.groupBy("within")).applyInArrow(_overlaps, "high long, low long, sizes long, overlap long")
+    return overlaps.where(enough(F.col("overlap"), F.col("sizes"))).select("high", "low")
 
 
+@frees_tables
 def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``id, mark, size, component`` of each document with words, as ``keyed`` names documents.
 
@@ -161,12 +199,16 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
 
     known = components(edges)
     placed = columns.join(known, columns["id"] == known["node"], "left").withColumn("component", F.coalesce("component", "id")).drop("node")
-    placed = stage(placed.where(apart), "placed")
+    placed = stage(placed, "placed")
     of_leader = known.select(F.col("node").alias("leader"), F.col("component").alias("main"))
-    outside = placed.join(of_leader, placed["other.id"] == of_leader["leader"], "left").where(F.col("component") != F.coalesce("main", "other.id"))
-    rest = placed.select("gram", F.struct("at", "size", "id", "mark").alias("other"), F.col("component").alias("their"))
-    left = outside.drop("other").join(rest, (outside["gram"] == rest["gram"]) & (F.col("component") != F.col("their")) & _may_link(percent))
-    more = _linked(stage(left.select(a, b).distinct(), "pairs"), sets, texts, n, percent)
+    placed = placed.join(of_leader, placed["other.id"] == of_leader["leader"], "left").withColumn("inside", F.col("component") == F.coalesce("main", "other.id"))
+    outside = placed.where("not inside").select("gram", "at", "size", "id", "mark", "component")
+    rest = placed.select("gram", F.struct("at", "size", "id", "mark").alias("other"), F.col("component").alias("their"), "inside")
+    once = F.col("inside") | (F.struct("id", "mark") > F.struct("other.id", "other.mark"))
+    left = outside.join(rest, "gram").where((F.col("component") != F.col("their")) & once & _may_link(percent, _SHARED - 1))
+    least = F.least(F.lit(_SHARED), F.ceil(percent * F.greatest("a.size", "b.size") / 100))
+    left = left.groupBy(a, b).agg(F.count("*").alias("shared")).where(F.col("shared") >= least).select("a", "b")
+    more = _linked(stage(left, "pairs"), sets, texts, n, percent)
 
     groups = components(edges.union(more))
     names = alike.select("set1", "set2", F.col("first.id").alias("node"))
