@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from utxolake.operators.relational import RELATIONAL_TABLES
 from utxolake.operators.utxo import utxo_state
 from utxolake.sources.feed import Feed, materialize
+from utxolake.sources.staging import stage
 
 # Unique key of each relational table.
 TABLE_KEYS = {
@@ -50,6 +51,25 @@ def unique_on_key(df: DataFrame, key: list[str]) -> DataFrame:
     return kept.select(*key, "_row.*").select(*df.columns)
 
 
+def repeated_heights(feed: Feed) -> DataFrame:
+    """Heights of the transactions whose id stands at more than one position of the feed."""
+    ids = feed.paired([]).select("tx_id", "block_height")
+    again = ids.groupBy("tx_id").count().where("count > 1").select(F.col("tx_id").alias("_id"))
+    return ids.join(again, F.col("tx_id").eqNullSafe(F.col("_id")), "left_semi").select("block_height").distinct()
+
+
+def with_unique_key(df: DataFrame, key: list[str], heights: DataFrame | None) -> DataFrame:
+    """The rows of a model table, one per key.
+
+    Tables by height, UTXO or predicate are grouped by their key when they are built. Those by transaction
+    repeat a key only where an id repeats, so only rows at such ``heights`` are shuffled (None: there are none).
+    """
+    if "tx_id" not in key or heights is None:
+        return df
+    once, again = (df.join(heights, "block_height", how).select(*df.columns) for how in ("left_anti", "left_semi"))
+    return once.union(unique_on_key(again, key))
+
+
 def build_relational_model(feed: Feed, out_root: str, fmt: str = "parquet") -> DataFrame:
     """Write every relational table under ``out_root/{table}`` and return row counts.
 
@@ -59,8 +79,10 @@ def build_relational_model(feed: Feed, out_root: str, fmt: str = "parquet") -> D
     spark = feed.spark
     f = materialize(feed, ("feed_blocks", "feed_transactions", "feed_statuses", "feed_receipts", "feed_events"))
     try:
+        heights = stage(repeated_heights(f), "repeated_heights")
+        heights = None if heights.isEmpty() else heights
         for name, df in model_tables(f).items():
-            unique_on_key(df, TABLE_KEYS[name]).write.format(fmt).mode("overwrite").save(f"{out_root.rstrip('/')}/{name}")
+            with_unique_key(df, TABLE_KEYS[name], heights).write.format(fmt).mode("overwrite").save(f"{out_root.rstrip('/')}/{name}")
     finally:
         f.release()
     counts = [
