@@ -8,6 +8,7 @@ schema-only file when asked for. Row counts come from the same rows with their c
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from utxolake.operators.batching import object_key
 from utxolake.operators.export import export_blocks, export_receipts, export_transactions
 from utxolake.sources.feed import Feed
-from utxolake.sources.lake import AVRO, _fs, avro_schema
+from utxolake.sources.lake import AVRO, _fs, avro_schema, list_files
+
+_PART_FILE = re.compile(r"/range_start=(-?\d+)/range_end=(-?\d+)/[^/.][^/]*\.avro$")
 
 # Lake table -> (height column, ordering columns carried through the write and then dropped).
 TABLE_ORDER = {
@@ -42,14 +45,34 @@ def lake_schema(df: DataFrame, table: str):
 
 def move(spark: SparkSession, src: str, dst: str) -> None:
     """Move a file into place, replacing the file already at ``dst`` (a rewrite of its range)."""
-    jvm = spark.sparkContext._jvm
-    fs, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
-    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    rename_options = jvm.org.apache.hadoop.fs.Options.Rename
+    place_files(spark, [(src, dst)])
+
+
+def place_files(spark: SparkSession, moves: list[tuple[str, str]], copies: list[tuple[str, str]] = ()) -> None:
+    """Move and copy files (from, to) of one file system into place, replacing those already there.
+
+    Folders are made, and classes and the file system looked up, once for all files: each of these costs
+    several calls to the JVM, and a lake has many small files.
+    """
+    if not moves and not copies:
+        return
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path, copy_file, rename_options = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.hadoop.fs.FileUtil.copy, jvm.org.apache.hadoop.fs.Options.Rename
+    fs, first = _fs(spark, [*moves, *copies][0][1])
+    for folder in {dst.rsplit("/", 1)[0] for _, dst in [*moves, *copies]}:
+        fs.mkdirs(path(folder))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(first.toUri(), conf)
     overwrite = spark.sparkContext._gateway.new_array(rename_options, 1)
     overwrite[0] = rename_options.OVERWRITE
-    ctx.rename(jvm.org.apache.hadoop.fs.Path(src), d, overwrite)
+
+    def copy(pair: tuple[str, str]) -> None:
+        src, dst = pair
+        tmp = path(f"{dst}.{uuid.uuid4().hex}.tmp")
+        copy_file(fs, path(src), fs, tmp, False, conf)
+        context.rename(tmp, path(dst), overwrite)
+
+    _in_parallel(lambda pair: context.rename(path(pair[0]), path(pair[1]), overwrite), moves)
+    _in_parallel(copy, copies)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -160,8 +183,7 @@ def write_range_table(
             moves.append((found[0], target))
         manifest.append({"table_name": table, "start_height": int(start), "end_height": int(end),
                          "row_count": int(n), "object_key": key})
-    _in_parallel(lambda pair: move(spark, *pair), moves)
-    _in_parallel(lambda pair: _copy(spark, *pair), copies)
+    place_files(spark, moves, copies)
     _remove_own(spark, staging_root)
     return manifest
 
@@ -176,21 +198,11 @@ def _in_parallel(fn, items, threads: int = 32) -> None:
 
 def _part_files(spark: SparkSession, staging: str) -> dict[tuple[int, int], list[str]]:
     """Part files of a partitioned write, by (range_start, range_end), from one recursive listing."""
-    fs, p = _fs(spark, staging)
     out: dict[tuple[int, int], list[str]] = {}
-    if not fs.exists(p):
-        return out
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        path = it.next().getPath()
-        name = path.getName()
-        if not name.endswith(".avro") or name.startswith("."):
-            continue
-        end_dir = path.getParent().getName()
-        start_dir = path.getParent().getParent().getName()
-        if start_dir.startswith("range_start=") and end_dir.startswith("range_end="):
-            key = (int(start_dir.split("=", 1)[1]), int(end_dir.split("=", 1)[1]))
-            out.setdefault(key, []).append(path.toString())
+    for path, _ in list_files(spark, staging):
+        found = _PART_FILE.search(path)
+        if found:
+            out.setdefault((int(found[1]), int(found[2])), []).append(path)
     return out
 
 
@@ -226,16 +238,6 @@ def _single_part(spark: SparkSession, folder: str) -> str:
     return parts[0]
 
 
-def _copy(spark: SparkSession, src: str, dst: str) -> None:
-    jvm = spark.sparkContext._jvm
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{dst}.{uuid.uuid4().hex}.tmp")
-    fs.mkdirs(d.getParent())
-    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, s, fs, tmp, False, spark.sparkContext._jsc.hadoopConfiguration())
-    move(spark, tmp.toString(), dst)
-
-
 def write_lake_ranges(
     feed: Feed,
     height_ranges: DataFrame,

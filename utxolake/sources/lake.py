@@ -82,16 +82,24 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def list_range_files(spark: SparkSession, folder: str) -> list[tuple[int, int, str, int]]:
-    """(start, end, path, modification time) of the range files directly under ``folder``."""
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """(path, modification time) of the Avro files at any depth under ``folder``; contents are not read."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        m = _RANGE_FILE.match(st.getPath().getName())
-        if st.isFile() and m:
-            out.append((int(m.group(1)), int(m.group(2)), st.getPath().toString(), st.getModificationTime()))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.avro").load(folder)
+    return [tuple(r) for r in files.select("path", F.unix_millis("modificationTime")).collect()]
+
+
+def list_range_files(spark: SparkSession, folder: str) -> list[tuple[int, int, str, int]]:
+    """(start, end, path, modification time) of the range files directly under ``folder``."""
+    fs, p = _fs(spark, folder)
+    own, out = fs.makeQualified(p).toString(), []
+    for path, written in list_files(spark, folder):
+        parent, name = path.rsplit("/", 1)
+        m = _RANGE_FILE.match(name)
+        if m and parent == own:
+            out.append((int(m.group(1)), int(m.group(2)), path, written))
     return out
 
 
