@@ -89,6 +89,34 @@ def test_a_row_travels_once_for_its_cluster(spark, documents, monkeypatch, block
     assert len(placed) == len(pairs) and (len(sent) == 40 if block > 4000 else 40 < len(sent) < 2 * len(pairs))
 
 
+def test_near_copies_of_near_copies(documents, monkeypatch):
+    """All links count, and copies too far apart for one are not all paired with each other. The texts are made up."""
+    rng, texts, counts, unsettled = random.Random(5), [], [], ngram_join._unsettled
+
+    def changed(text, times, kinds=10**6):
+        copy = list(text)
+        for at in rng.sample(range(len(text)), times):
+            copy[at] = f"x{rng.randrange(kinds)}"
+        return copy
+
+    texts += [changed([f"w{k}" for k in range(150)], rng.randint(1, 20), 300) for _ in range(500)]
+    for group in range(30):
+        first = [f"g{group}w{k}" for k in range(150)]
+        second = changed(first, 2)
+        texts += [first, second, changed(second, 2), *(first[at : at + 12] for at in range(0, 140, 20))]
+
+    def counted(placed, percent):
+        pairs = unsettled(placed, percent)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(ngram_join, "_unsettled", counted)
+    texts = dict(zip(rng.sample(range(10_000), len(texts)), map(" ".join, texts)))
+    got = with_components(documents(list(texts.items())), 3, 90).select("doc_id", "n_shingles", "component_id")
+    assert sorted(map(tuple, got.collect())) == brute_force(texts, 3, 90)[0]
+    assert counts[0] < 5 * len(texts)
+
+
 def test_only_the_result_stays_on_disk(spark, documents, monkeypatch, scratch):
     monkeypatch.setattr("utxolake.sources.staging.run_dir", lambda _, name: f"{scratch}/{name}-{uuid.uuid4().hex}")
     links = ngram_join.link_documents(documents([(1, "a b c d"), (2, "a b c d"), (3, "e f g h")]), 2, 80)

@@ -2,14 +2,14 @@
 
 The overlap of all documents is the product of the document-by-n-gram matrix with its transpose. Sizes bound what
 has to be multiplied: with its n-grams in one global order, rare ones first, a document of n n-grams can only reach
-a partner through its first n - ceil(t n) + 1 columns, and shares k columns with it in the first n - ceil(t n) + k
-(its *head*). The product is taken in blocks:
+a partner through its first n - ceil(t n) + 1 columns (its *head*). The product is taken in blocks:
 
 1. Documents with equal sets are one row.
 2. Within a column of the heads, every row is paired with the column's leader, the row that has it earliest.
    Sizes and positions rule out nearly all pairs that do not link; the others are multiplied out in full.
-3. Rows of one column that are still in different components are paired with each other, in the same way, if
-   their heads share k columns.
+3. Rows of one column that are still in different components are paired with each other, in the same way. What
+   all near copies of a text share comes late in their order. Those that differ too much from the text for a link
+   have heads of their own changes, so they only meet where they share some of these.
 
 So a large group of near copies costs a pair for each member and not for each two of them. Rows are multiplied out
 cluster by cluster, so that a row travels once for its cluster and not once for each of its pairs.
@@ -37,8 +37,6 @@ from utxolake.sources.staging import frees_tables, stage
 _SLOTS = 1 << 23
 #: Classes of grams, by hash, whose counts bound an overlap.
 _CLASSES = 256
-#: Columns that the heads of two documents share if they link, unless their sets are smaller.
-_SHARED = 8
 #: Grams that are multiplied out together; larger clusters are cut into parts of this size.
 _BLOCK = 1 << 19
 
@@ -86,7 +84,7 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
                     continue
                 names = [np.add.reduceat(mixed(grams * np.uint64(k)), offsets[rows]) for k in (1, 0x9E3779B97F4A7C15)]
                 size, counts = size[rows], _class_counts(grams, offsets)[rows]
-                head = np.minimum(size, size - -(-percent * size // 100) + _SHARED)
+                head = size - -(-percent * size // 100) + 1
                 ends = np.cumsum(head)
                 at = np.arange(ends[-1]) + np.repeat(offsets[rows] - ends + head, head)
                 heads = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(signed(grams[at])))
@@ -98,9 +96,9 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return texts.mapInArrow(found, "id long, mark int, size int, set1 long, set2 long, head array<long>, counts binary")
 
 
-def _may_link(percent: int, before: int = 0) -> Column:
-    """Whether the sizes, and the places ``at`` of a common gram after up to ``before`` others, leave room for enough overlap."""
-    room = before + F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at"))
+def _may_link(percent: int) -> Column:
+    """Whether the sizes, and the places ``at`` of the first common gram, leave room for enough overlap."""
+    room = F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at"))
     return (100 + percent) * room >= percent * (F.col("size") + F.col("other.size"))
 
 
@@ -178,6 +176,18 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent
     return overlaps.where(enough(F.col("overlap"), F.col("sizes"))).select("high", "low")
 
 
+def _unsettled(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of rows of one column that may link and are in different components, once for each such column.
+
+    ``inside`` marks rows in the component of the column's leader.
+    """
+    outside = placed.where("not inside").select("gram", "at", "size", "id", "mark", "component")
+    rest = placed.select("gram", F.struct("at", "size", "id", "mark").alias("other"), F.col("component").alias("their"), "inside")
+    once = F.col("inside") | (F.struct("id", "mark") > F.struct("other.id", "other.mark"))
+    pairs = outside.join(rest, "gram").where((F.col("component") != F.col("their")) & once & _may_link(percent))
+    return pairs.select(F.struct("id", "mark", "size").alias("a"), F.struct("other.id", "other.mark", "other.size").alias("b"))
+
+
 @frees_tables
 def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``id, mark, size, component`` of each document with words, as ``keyed`` names documents.
@@ -191,23 +201,18 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     alike = stage(sets.groupBy("set1", "set2").agg(F.min(F.struct("id", "mark", "size", "head")).alias("first")), "distinct_sets")
     heads = alike.select("first.id", "first.mark", "first.size", F.posexplode("first.head").alias("at", "gram")).repartition("gram")  # shuffled once for both uses
     leaders = heads.groupBy("gram").agg(F.count("*").alias("rows"), F.min(F.struct("at", "size", "id", "mark")).alias("other"))
-    columns = stage(heads.join(leaders.where("rows > 1").drop("rows"), "gram"), "columns")
+    columns = stage(heads.join(leaders.where("rows > 1"), "gram"), "columns")
     a, b = F.struct("id", "mark", "size").alias("a"), F.struct("other.id", "other.mark", "other.size").alias("b")
     apart = F.expr("id != other.id or mark != other.mark")
     led = stage(columns.where(apart & _may_link(percent)).select(a, b).distinct(), "pairs")
     edges = stage(_linked(led, sets, texts, n, percent), "links")
 
     known = components(edges)
-    placed = columns.join(known, columns["id"] == known["node"], "left").withColumn("component", F.coalesce("component", "id")).drop("node")
-    placed = stage(placed, "placed")
+    open_columns = columns.where("rows > 2").drop("rows")  # of two rows one leads, and that pair is known
+    placed = open_columns.join(known, open_columns["id"] == known["node"], "left").withColumn("component", F.coalesce("component", "id")).drop("node")
     of_leader = known.select(F.col("node").alias("leader"), F.col("component").alias("main"))
     placed = placed.join(of_leader, placed["other.id"] == of_leader["leader"], "left").withColumn("inside", F.col("component") == F.coalesce("main", "other.id"))
-    outside = placed.where("not inside").select("gram", "at", "size", "id", "mark", "component")
-    rest = placed.select("gram", F.struct("at", "size", "id", "mark").alias("other"), F.col("component").alias("their"), "inside")
-    once = F.col("inside") | (F.struct("id", "mark") > F.struct("other.id", "other.mark"))
-    left = outside.join(rest, "gram").where((F.col("component") != F.col("their")) & once & _may_link(percent, _SHARED - 1))
-    least = F.least(F.lit(_SHARED), F.ceil(percent * F.greatest("a.size", "b.size") / 100))
-    left = left.groupBy(a, b).agg(F.count("*").alias("shared")).where(F.col("shared") >= least).select("a", "b")
+    left = _unsettled(stage(placed.where(apart), "placed"), percent).distinct()
     more = _linked(stage(left, "pairs"), sets, texts, n, percent)
 
     groups = components(edges.union(more))
