@@ -5,10 +5,13 @@ import random
 import re
 import uuid
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from utxolake.llm import ngram_join, passages
 from utxolake.llm.ngram_join import with_components
+from utxolake.llm.text import pieces
 from utxolake.operators.graph import components
 
 
@@ -89,6 +92,32 @@ def test_a_row_travels_once_for_its_cluster(spark, documents, monkeypatch, block
     assert len(placed) == len(pairs) and (len(sent) == 40 if block > 4000 else 40 < len(sent) < 2 * len(pairs))
 
 
+def test_no_block_grows_with_its_cluster(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "_BLOCK", 1000)
+    row = lambda k: {"id": k, "mark": 0, "size": 50}
+    pairs = [(row(a), row(b)) for b in range(400) for a in range(b + 1, min(b + 40, 400))]
+    placed = ngram_join._in_blocks(spark.createDataFrame(pairs, "a struct<id: long, mark: int, size: int>, b struct<id: long, mark: int, size: int>")).collect()
+    held = {}
+    for r in placed:
+        held.setdefault(r["block"], set()).update((r["a"]["id"], r["b"]["id"]))
+    assert len(placed) == len(pairs) and max(map(len, held.values())) * 50 < 4 * 1000
+
+
+def test_class_counts_bound_overlaps_of_texts_of_any_length():
+    """Bounds hold for every pair and rule out long texts that have little in common. The texts are made up."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices([f"w{k}" for k in range(5000)], k=n)) for n in (1, 40, 900, 1100, 6000, 7000, 9000)]
+    texts += [texts[4] + " more words", ""]
+    grams, offsets = ngram_join.gram_sets(next(pieces(pa.array(texts))), 3)
+    sets = [set(grams[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
+    counts = [*ngram_join._class_counts(grams, offsets), b""]
+    both = [(i, j) for i in range(len(counts)) for j in range(len(counts))]
+    most = ngram_join._most_overlap.func(*(pd.Series([counts[p[k]] for p in both]) for k in (0, 1)))
+    most = dict(zip(both, most))
+    assert all(most[i, j] >= len(sets[i] & sets[j]) for i, j in both if max(i, j) < len(sets))
+    assert most[4, 5] < 0.8 * len(sets[4]) and most[4, len(sets)] > len(sets[4])
+
+
 def test_near_copies_of_near_copies(documents, monkeypatch):
     """All links count, and copies too far apart for one are not all paired with each other. The texts are made up."""
     rng, texts, counts, unsettled = random.Random(5), [], [], ngram_join._unsettled

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from utxolake.llm.passages import common_grams, first_bits, keyed
-from utxolake.llm.text import Piece, Sums, mixed, pieces, rows_of, signed, words
+from utxolake.llm.text import Piece, Sums, mixed, pieces, signed, words
 from utxolake.operators.graph import components
 from utxolake.sources.staging import frees_tables, stage
 
@@ -35,9 +35,9 @@ from utxolake.sources.staging import frees_tables, stage
 #: Documents whose full rows are needed are marked in a table of this many bits, by hash, so that texts need no
 #: shuffle. Rows marked by mistake find no pair.
 _SLOTS = 1 << 23
-#: Classes of grams, by hash, whose counts bound an overlap.
-_CLASSES = 256
-#: Grams that are multiplied out together; larger clusters are cut into parts of this size.
+#: Classes of grams, by hash, whose counts bound an overlap; long documents have more, so that a class holds few grams.
+_CLASSES, _IN_CLASS = 256, 4
+#: Grams that are multiplied out together; larger clusters are cut into parts of this size, and two parts meet at a time.
 _BLOCK = 1 << 19
 
 
@@ -62,11 +62,15 @@ def gram_sets(piece: Piece, n: int, common: np.ndarray | None = None) -> tuple[n
     return gram[new], np.searchsorted(row[new], np.arange(len(size) + 1))
 
 
-def _class_counts(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each row's number of grams in every class; all ones where a number is too large to hold, which bounds nothing."""
-    keys = rows_of(offsets) * _CLASSES + (grams % np.uint64(_CLASSES)).astype(np.int64)
-    counts = np.bincount(keys, minlength=(len(offsets) - 1) * _CLASSES).reshape(-1, _CLASSES)
-    return np.where((counts > 65534).any(axis=1, keepdims=True), 65535, counts).astype(np.uint16)
+def _class_counts(grams: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Each row's number of grams in every class, a byte for each; nothing where a number is too large for that."""
+    size = np.diff(offsets)
+    classes = np.int64(_CLASSES) << np.ceil(np.log2(np.maximum(size / (_CLASSES * _IN_CLASS), 1))).astype(np.int64)
+    ends = np.cumsum(classes)
+    keys = np.repeat(ends - classes, size) + (grams & np.repeat(classes - 1, size).astype(np.uint64)).astype(np.int64)
+    counts = np.bincount(keys, minlength=ends[-1])
+    rows = np.split(np.minimum(counts, 255).astype(np.uint8), ends[:-1])
+    return [row.tobytes() if row.max() < 255 else b"" for row in rows]
 
 
 def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -83,14 +87,14 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
                 if not len(rows):
                     continue
                 names = [np.add.reduceat(mixed(grams * np.uint64(k)), offsets[rows]) for k in (1, 0x9E3779B97F4A7C15)]
-                size, counts = size[rows], _class_counts(grams, offsets)[rows]
+                size, counts = size[rows], _class_counts(grams, np.append(offsets[rows], len(grams)))
                 head = size - -(-percent * size // 100) + 1
                 ends = np.cumsum(head)
                 at = np.arange(ends[-1]) + np.repeat(offsets[rows] - ends + head, head)
                 heads = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(signed(grams[at])))
                 of = pa.array(rows + piece.first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(size.astype(np.int32)), *(pa.array(signed(x)) for x in names), heads, pa.array([c.tobytes() for c in counts], pa.binary())],
+                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(size.astype(np.int32)), *(pa.array(signed(x)) for x in names), heads, pa.array(counts, pa.binary())],
                     ["id", "mark", "size", "set1", "set2", "head", "counts"])
 
     return texts.mapInArrow(found, "id long, mark int, size int, set1 long, set2 long, head array<long>, counts binary")
@@ -105,8 +109,14 @@ def _may_link(percent: int) -> Column:
 @F.pandas_udf(LongType())
 def _most_overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     """No two sets share more grams than this, given how many each has in every class."""
-    a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, _CLASSES) for x in (a, b))
-    return pd.Series(np.minimum(a, b).sum(axis=1, dtype=np.int64))
+    most = np.full(len(a), np.iinfo(np.int32).max, np.int64)
+    sizes = np.array([[len(x), len(y)] for x, y in zip(a, b)], np.int64).reshape(-1, 2)
+    for both in np.unique(sizes, axis=0):
+        if both.all():
+            rows, classes = np.flatnonzero((sizes == both).all(axis=1)), both.min()
+            x, y = (np.frombuffer(b"".join(c.iloc[rows]), np.uint8).reshape(len(rows), -1, classes).sum(axis=1, dtype=np.uint32) for c in (a, b))
+            most[rows] = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+    return pd.Series(most)
 
 
 def _overlaps(pairs: pa.Table, rows: pa.Table) -> pa.Table:
@@ -114,8 +124,16 @@ def _overlaps(pairs: pa.Table, rows: pa.Table) -> pa.Table:
     lists = pa.concat_arrays(rows["grams"].chunks)
     offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
     grams = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
-    place = {key: k for k, key in enumerate(zip(rows["id"].to_pylist(), rows["mark"].to_pylist()))}
-    a, b = (np.array([place[x["id"], x["mark"]] for x in pairs[c].to_pylist()]) for c in ("a", "b"))
+    ids = np.unique(rows["id"].to_numpy())
+    ends = [pairs[c].combine_chunks() for c in ("a", "b")]
+
+    def key(of: pa.Table | pa.StructArray) -> np.ndarray:
+        id_, mark = (of[c] if isinstance(of, pa.Table) else of.field(c) for c in ("id", "mark"))
+        return np.searchsorted(ids, id_.to_numpy()) << 32 | mark.to_numpy().astype(np.int64) & 0xFFFFFFFF
+
+    own = key(rows)
+    order = np.argsort(own)
+    a, b = (order[np.searchsorted(own, key(end), sorter=order)] for end in ends)
     overlap, marked, last = np.zeros(len(a), np.int64), np.zeros(len(grams), bool), None
     for k in np.argsort(b, kind="stable"):
         if b[k] != last:
@@ -123,12 +141,15 @@ def _overlaps(pairs: pa.Table, rows: pa.Table) -> pa.Table:
             last = b[k]
             marked[grams[offsets[last] : offsets[last + 1]]] = True
         overlap[k] = np.count_nonzero(marked[grams[offsets[a[k]] : offsets[a[k] + 1]]])
-    return pa.table({"high": pa.array(pairs["a"].combine_chunks().field("id")), "low": pairs["b"].combine_chunks().field("id"),
-                     "sizes": pa.array([x["size"] + y["size"] for x, y in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())], pa.int64()), "overlap": overlap})
+    sizes = sum(end.field("size").to_numpy().astype(np.int64) for end in ends)
+    return pa.table({"high": ends[0].field("id"), "low": ends[1].field("id"), "sizes": sizes, "overlap": overlap})
 
 
 def _in_blocks(pairs: DataFrame) -> DataFrame:
-    """Adds ``block`` to each pair: the same for the pairs of a cluster, or of two parts of a large one."""
+    """Adds ``block`` to each pair: the same for the pairs of a cluster, or of two parts of a large one.
+
+    Small clusters share blocks. Two parts of a large one have a block of their own, so no block grows with a cluster.
+    """
     clusters = components(pairs.select(F.col("a.id").alias("high"), F.col("b.id").alias("low")))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("end")).distinct()
     known = ends.join(clusters, F.col("end.id") == F.col("node"), "left").select("end", F.coalesce("component", "end.id").alias("cluster"))
@@ -136,7 +157,8 @@ def _in_blocks(pairs: DataFrame) -> DataFrame:
     blocks = -(-(sizes.agg(F.sum("grams")).first()[0] or 1) // _BLOCK)
     placed = pairs.join(clusters, F.col("a.id") == F.col("node"), "left").withColumn("cluster", F.coalesce("component", "a.id")).join(sizes, "cluster")
     part = [F.pmod(F.xxhash64(f"{c}.id", f"{c}.mark"), F.ceil(F.col("grams") / _BLOCK)) for c in ("a", "b")]
-    return placed.select("a", "b", F.pmod(F.xxhash64("cluster", F.least(*part), F.greatest(*part)), F.lit(blocks)).alias("block"))
+    block = F.xxhash64("cluster", F.least(*part), F.greatest(*part))
+    return placed.select("a", "b", F.when(F.col("grams") > _BLOCK, block).otherwise(F.pmod(block, F.lit(blocks))).alias("block"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
